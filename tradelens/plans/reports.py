@@ -196,22 +196,29 @@ def losing_trades(spark: SparkSession, folder: str) -> DataFrame:
 def broker_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Performance per broker of the account directory.
 
-    The directory has one row per account, so the join is keyed on account
-    and Spark broadcasts the directory when its measured size allows, else
-    shuffles both sides. Broker names are trimmed, spaces collapsed and
-    lower-cased so spellings of one broker agree.
+    Trades are first reduced to one row per account, so the join with the
+    directory sees one row per account on each side however skewed the
+    trades are; the per-broker totals are then sums of the account rows.
+    Broker names are trimmed, runs of spaces collapsed and lower-cased, so
+    spellings of one broker agree; accounts missing from the directory form
+    the null broker.
     """
     accounts = read_table(spark, folder, "trading_accounts").select(
         "account_id",
         F.lower(F.regexp_replace(F.trim(F.col("broker")), r"\s+", " ")).alias("_broker"))
-    t = current(spark, folder).drop("broker")
-    joined = t.join(accounts, on="account_id", how="left")
+    per_account = current(spark, folder).groupBy("account_id").agg(
+        F.count("*").alias("_trades"),
+        F.sum("pnl").alias("_pnl"),
+        F.count_if(F.coalesce(F.col("pnl") > 0, F.lit(False))).alias("_wins"),
+        F.count_if(is_stopout()).alias("_stopouts"),
+    )
+    joined = per_account.join(accounts, on="account_id", how="left")
     return joined.groupBy(F.col("_broker").alias("broker")).agg(
         F.count_distinct("account_id").alias("accounts"),
-        F.count("*").alias("trades"),
-        money_sum("pnl").alias("total_pnl"),
-        percent(F.count_if(F.coalesce(F.col("pnl") > 0, F.lit(False))), F.count("*")).alias("win_rate"),
-        F.count_if(is_stopout()).alias("stopouts"),
+        F.sum("_trades").alias("trades"),
+        money_sum("_pnl").alias("total_pnl"),
+        percent(F.sum("_wins"), F.sum("_trades")).alias("win_rate"),
+        F.sum("_stopouts").alias("stopouts"),
     )
 
 

@@ -27,6 +27,18 @@ from tradelens.schemas import RAW_COLUMNS
 MART_MONTH = "month"
 
 
+def within_months(col: str, months: list[str]):
+    """``col`` falls in one of the yyyy-MM ``months``, as ranges Parquet can prune on."""
+    cond = F.lit(False)
+    for m in sorted(months):
+        year, month = (int(x) for x in m.split("-"))
+        nxt = f"{year + month // 12:04d}-{month % 12 + 1:02d}"
+        start = F.lit(f"{m}-01 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{nxt}-01 00:00:00").cast("timestamp_ntz")
+        cond = cond | ((F.col(col) >= start) & (F.col(col) < end))
+    return cond
+
+
 def raw_schema() -> T.StructType:
     fields = [T.StructField("account_id", T.LongType())]
     fields += [T.StructField(c, T.StringType()) for c in RAW_COLUMNS[1:-1]]
@@ -64,8 +76,8 @@ class DailyMartStore:
         if not months:
             return
         trades = self.trades.current()
-        in_months = F.date_format("closed_at", "yyyy-MM").isin(months)
-        days = D.daily_rollup(trades.filter(in_months), ["account_id"], stopouts=True)
+        days = D.daily_rollup(trades.filter(within_months("closed_at", months)), ["account_id"],
+                              stopouts=True)
         days = days.withColumn(MART_MONTH, F.date_format("date", "yyyy-MM"))
         # One placeholder row per touched month, so a month left without
         # trades still has its partition replaced.
