@@ -9,7 +9,7 @@ exact repeats collapse and the choice never depends on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.cleaning import (
@@ -46,23 +46,23 @@ def build_canonical(raw: DataFrame) -> DataFrame:
     return raw.select(*canonical_columns())
 
 
+def delivery_order() -> list:
+    """Latest ingested_at first, then the greatest row in table order, null lowest."""
+    rest = [c for c in RAW_COLUMNS if c not in ("account_id", "ticket", "ingested_at")]
+    return [F.col("ingested_at").desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in rest]]
+
+
 def latest_deliveries(raw: DataFrame) -> DataFrame:
     """One raw row per (account_id, ticket): the delivery that wins.
 
     Rows without a ticket cannot be matched to a trade and are ignored. The
-    winner is the maximum of a struct led by ``ingested_at`` and followed by
-    the other columns in table order; Spark orders struct fields with null
-    lowest, which is exactly the tie rule. The aggregation is keyed by
-    account and ticket, so a hot account spreads over many tasks.
+    rows of each key are ranked by :func:`delivery_order` and the first is
+    kept: one shuffle keyed by account and ticket (so a hot account spreads
+    over many tasks) and one sort within each partition.
     """
-    rest = [c for c in RAW_COLUMNS if c not in ("account_id", "ticket")]
-    order = F.struct(F.col("ingested_at").alias("_at"), *[F.col(c) for c in rest])
-    return (
-        raw.filter(F.col("ticket").isNotNull())
-        .groupBy("account_id", "ticket")
-        .agg(F.max(order).alias("_w"))
-        .select("account_id", "ticket", *[F.col(f"_w.{c}").alias(c) for c in rest])
-    )
+    w = Window.partitionBy("account_id", "ticket").orderBy(*delivery_order())
+    ranked = raw.filter(F.col("ticket").isNotNull()).withColumn("_rank", F.row_number().over(w))
+    return ranked.filter(F.col("_rank") == 1).select(*RAW_COLUMNS)
 
 
 def current_trades(raw: DataFrame) -> DataFrame:

@@ -89,6 +89,9 @@ class TradeStore:
         """
         if batch in self.committed():
             return
+        if batch_raw.filter(F.col("ticket").isNotNull()).isEmpty():
+            self._commit(batch)
+            return
         rest = [c for c in RAW_COLUMNS if c not in ("account_id", "ticket")]
         incoming = latest_deliveries(batch_raw).withColumn("_home", F.lit(None).cast("string"))
         old = self.stored()
@@ -109,10 +112,16 @@ class TradeStore:
         winners = winners.select("account_id", "ticket", *[F.col(f"_w.{c}").alias(c) for c in rest],
                                  "_home")
         merged = stored_form_with_home(winners)
-        merged.write.mode("overwrite").partitionBy(MONTH).parquet(self.staging)
-        staged = self.spark.read.schema(self.schema()).parquet(self.staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if old is not None:
+            # The new rows are read from the stored table, so they are staged
+            # first rather than written over the files being read.
+            merged.write.mode("overwrite").partitionBy(MONTH).parquet(self.staging)
+            merged = self.spark.read.schema(self.schema()).parquet(self.staging)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.data))
+        self._commit(batch)
+
+    def _commit(self, batch: str) -> None:
         self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(self.log)
 
     def current(self) -> DataFrame:
