@@ -146,3 +146,24 @@ def pnl_histogram(daily: DataFrame, width: int = 50) -> DataFrame:
     bucket = F.floor(F.col("pnl") / F.lit(width)).cast("bigint")
     return daily.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("days")).select(
         "bucket", (F.col("bucket") * F.lit(width)).cast(MONEY).alias("bucket_low"), "days")
+
+
+def daily_stopout_counts(trades: DataFrame, by: Sequence[str] = ("account_id",),
+                         stop_col: str = "stop_loss", exit_col: str = "exit_price") -> DataFrame:
+    """Stop-outs per group and day, for the days that have any."""
+    from tradelens.functions.cleaning import is_stopout
+    by = list(by)
+    return (trades.filter(is_stopout(stop_col, exit_col) & F.col("closed_at").isNotNull())
+            .groupBy(*by, trading_date("closed_at").alias("date")).agg(F.count("*").alias("n")))
+
+
+def attach_stopout_counts(daily: DataFrame, counts: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
+    """Left lookup of the day's stop-outs; days without any get 0.
+
+    Both sides hold at most one row per group and day, so this join is
+    keyed on small tables; :func:`daily_rollup` computes the same count in
+    its own aggregation when the trades are at hand.
+    """
+    by = list(by)
+    return (daily.join(counts, on=[*by, "date"], how="left")
+            .withColumn("stopout_count", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")).drop("n"))

@@ -195,3 +195,14 @@ def symbol_daily_activity(trades: DataFrame) -> DataFrame:
         money_sum("pnl").alias("pnl"),
         F.count_if(is_stopout()).alias("stopouts"),
     )
+
+
+def filter_by_outcome(trades: DataFrame, outcome: str) -> DataFrame:
+    """Wins (pnl > 0), losses (pnl < 0), flat (pnl = 0) or unknown (null pnl) trades."""
+    return trades.filter(outcome_label() == F.lit(outcome))
+
+
+def sort_chronologically(df: DataFrame, time_col: str = "closed_at",
+                         tie: Sequence[str] = ("account_id", "trade_id")) -> DataFrame:
+    """Ascending by time, missing times last, then the tie-breakers: a total order."""
+    return df.orderBy(F.col(time_col).asc_nulls_last(), *[F.col(c).asc() for c in tie])
