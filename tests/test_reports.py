@@ -40,6 +40,8 @@ CASES = {
     "stopout_trades": (R.stopout_trades, S.STOPOUT_TRADES_SQL),
     "losing_trades": (R.losing_trades, S.LOSING_TRADES_SQL),
     "broker_performance": (R.broker_performance, S.BROKER_PERFORMANCE_SQL),
+    "weekday_performance": (R.weekday_performance, S.WEEKDAY_PERFORMANCE_SQL),
+    "slipped_stopouts": (R.slipped_stopouts, S.SLIPPED_STOPOUTS_SQL),
 }
 
 

@@ -206,3 +206,28 @@ def sort_chronologically(df: DataFrame, time_col: str = "closed_at",
                          tie: Sequence[str] = ("account_id", "trade_id")) -> DataFrame:
     """Ascending by time, missing times last, then the tie-breakers: a total order."""
     return df.orderBy(F.col(time_col).asc_nulls_last(), *[F.col(c).asc() for c in tie])
+
+
+def weekday_performance(trades: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
+    """Trades, PnL and win rate per ISO weekday of the close (1 = Monday ... 7 = Sunday)."""
+    closed = trades.filter(F.col("closed_at").isNotNull())
+    weekday = (F.weekday(F.col("closed_at").cast("date")) + 1).cast("int").alias("weekday")
+    return outcome_breakdown(closed, weekday, by, stopouts=False)
+
+
+def slipped_stopouts(trades: DataFrame, by: Sequence[str] = ("account_id",),
+                     tolerance: float = 0.0005) -> DataFrame:
+    """Stops that filled near, but not at, the stop loss, beside exact stop-outs.
+
+    A slipped stop has a positive stop loss and an exit within ``tolerance``
+    (a fraction of the stop price) of it without being equal; price-equality
+    stop-out counts miss these trades.
+    """
+    sl, px = F.col("stop_loss"), F.col("exit_price")
+    near = F.coalesce((sl > 0) & px.isNotNull() & (sl != px)
+                      & (F.abs(px - sl) <= sl * F.lit(tolerance)), F.lit(False))
+    return trades.groupBy(*by).agg(
+        F.count_if(is_stopout()).alias("exact_stopouts"),
+        F.count_if(near).alias("slipped_stopouts"),
+        money_sum(F.when(near, F.col("pnl"))).alias("slipped_pnl"),
+    )

@@ -380,3 +380,17 @@ SELECT 'raw' AS layer, count(*) AS rows, 19 AS columns, CAST(NULL AS DECIMAL(18,
 UNION ALL SELECT 'canonical', count(*), 18, CAST(coalesce(sum(pnl), 0) AS DECIMAL(18,2)) FROM canonical
 UNION ALL SELECT 'current', count(*), 19, CAST(coalesce(sum(pnl), 0) AS DECIMAL(18,2)) FROM current_trades
 UNION ALL SELECT 'daily_mart', count(*), 9, CAST(coalesce(sum(pnl), 0) AS DECIMAL(18,2)) FROM daily_mart"""
+
+WEEKDAY_PERFORMANCE_SQL = f"""WITH {CURRENT_TRADES_CTE}
+SELECT account_id, CAST(isodow(closed_at) AS INTEGER) AS weekday, count(*) AS trades, {_MONEY_SUM} AS pnl,
+  100.0 * {_WIN} / count(*) AS win_rate
+FROM current_trades WHERE closed_at IS NOT NULL GROUP BY 1, 2"""
+
+_NEAR = ("(stop_loss > 0 AND exit_price IS NOT NULL AND stop_loss <> exit_price "
+         "AND abs(exit_price - stop_loss) <= stop_loss * 0.0005)")
+
+SLIPPED_STOPOUTS_SQL = f"""WITH {CURRENT_TRADES_CTE}
+SELECT account_id, count(CASE WHEN {_SO} THEN 1 END) AS exact_stopouts,
+  count(CASE WHEN {_NEAR} THEN 1 END) AS slipped_stopouts,
+  CAST(coalesce(sum(CASE WHEN {_NEAR} THEN pnl END), 0) AS DECIMAL(18,2)) AS slipped_pnl
+FROM current_trades GROUP BY account_id"""

@@ -254,3 +254,13 @@ def approx_symbol_heavy_hitters(spark: SparkSession, folder: str, share: float =
     total = F.sum("count_est").over(Window.partitionBy())
     shared = counts.withColumn("share_est", F.col("count_est").cast("double") / total.cast("double"))
     return shared.filter(F.col("share_est") >= F.lit(share)).select("symbol", "count_est", "share_est")
+
+
+def weekday_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and weekday of the close: trades, PnL and win rate."""
+    return M.weekday_performance(current(spark, folder), ACCOUNT)
+
+
+def slipped_stopouts(spark: SparkSession, folder: str, tolerance: float = 0.0005) -> DataFrame:
+    """Per account: exact stop-outs, stops filled within ``tolerance`` of the stop, and their PnL."""
+    return M.slipped_stopouts(current(spark, folder), ACCOUNT, tolerance)
