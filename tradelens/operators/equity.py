@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.sequence import minute_bucket, running_count, running_sum
+from tradelens.operators.sequence import minute_bucket, running_count, running_sum, time_bucket
 from tradelens.schemas import MONEY
 
 
@@ -23,15 +23,17 @@ def close_order(by: Sequence[str], tie: Sequence[str] = ("trade_id",)) -> list[C
 
 
 def trade_equity_curve(trades: DataFrame, by: Sequence[str] = ("account_id",),
-                       tie: Sequence[str] = ("trade_id",)) -> DataFrame:
+                       tie: Sequence[str] = ("trade_id",), bucket_seconds: int = 60) -> DataFrame:
     """Add cum_pnl, peak and drawdown after every trade.
 
     cum_pnl is the running PnL (null on a trade without PnL, resuming after
     it); peak is the highest cum_pnl so far, starting at the first value
-    rather than 0; drawdown = cum_pnl - peak is never positive.
+    rather than 0; drawdown = cum_pnl - peak is never positive. Each task of
+    the first level holds one group's trades closing within ``bucket_seconds``;
+    narrow it when single periods are very busy.
     """
     by = list(by)
-    curve = running_sum(trades, by, close_order(by, tie), "pnl", minute_bucket("closed_at"),
+    curve = running_sum(trades, by, close_order(by, tie), "pnl", time_bucket("closed_at", bucket_seconds),
                         out="cum_pnl", peak="peak")
     return (curve.withColumn("cum_pnl", F.col("cum_pnl").cast(MONEY))
             .withColumn("peak", F.col("peak").cast(MONEY))

@@ -26,12 +26,20 @@ from pyspark.sql import functions as F
 LAST_BUCKET = 2**62
 
 
+def time_bucket(ts: str | Column = "closed_at", seconds: int = 60) -> Column:
+    """Whole ``seconds``-wide periods since 1970 of a timestamp_ntz; null times go last.
+
+    Computed from calendar fields, so it needs no time zone.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    secs = (F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
+            + F.hour(t) * 3600 + F.minute(t) * 60 + F.floor(F.second(t)))
+    return F.coalesce(F.floor(secs / F.lit(seconds)).cast("bigint"), F.lit(LAST_BUCKET).cast("bigint"))
+
+
 def minute_bucket(ts: str | Column = "closed_at") -> Column:
     """Minutes since 1970 of a timestamp_ntz; null times go to the last bucket."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    minutes = (F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint") * 1440
-               + F.hour(t) * 60 + F.minute(t))
-    return F.coalesce(minutes, F.lit(LAST_BUCKET).cast("bigint"))
+    return time_bucket(ts, 60)
 
 
 def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str,
