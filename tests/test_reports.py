@@ -42,6 +42,8 @@ CASES = {
     "broker_performance": (R.broker_performance, S.BROKER_PERFORMANCE_SQL),
     "weekday_performance": (R.weekday_performance, S.WEEKDAY_PERFORMANCE_SQL),
     "slipped_stopouts": (R.slipped_stopouts, S.SLIPPED_STOPOUTS_SQL),
+    "cost_drag_by_symbol": (R.cost_drag_by_symbol, S.COST_DRAG_BY_SYMBOL_SQL),
+    "trade_size_profile": (R.trade_size_profile, S.TRADE_SIZE_PROFILE_SQL),
 }
 
 

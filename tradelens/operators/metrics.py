@@ -231,3 +231,37 @@ def slipped_stopouts(trades: DataFrame, by: Sequence[str] = ("account_id",),
         F.count_if(near).alias("slipped_stopouts"),
         money_sum(F.when(near, F.col("pnl"))).alias("slipped_pnl"),
     )
+
+
+def cost_drag_by_symbol(trades: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
+    """Per instrument: gross PnL, commission plus swap, and the net result after them."""
+    grouped = trades.groupBy(*by, "symbol").agg(
+        F.count("*").alias("trades"),
+        money_sum("pnl").alias("gross_pnl"),
+        (F.coalesce(F.sum("commission"), F.lit(0)) + F.coalesce(F.sum("swap"), F.lit(0))).alias("_costs"),
+    )
+    return grouped.select(
+        *by, "symbol", "trades", "gross_pnl", F.col("_costs").cast(MONEY).alias("costs"),
+        (F.col("gross_pnl") + F.col("_costs")).cast(MONEY).alias("net_pnl"))
+
+
+# Position-size bands in lots: upper bounds (exclusive) and their names.
+SIZE_BANDS = [(0.05, "micro"), (0.5, "small"), (2.0, "standard")]
+
+
+def size_band(c: str = "position_size"):
+    size = F.col(c)
+    band = F.when(size.isNull(), F.lit("unknown"))
+    for upper, name in SIZE_BANDS:
+        band = band.when(size < F.lit(upper), F.lit(name))
+    return band.otherwise(F.lit("large"))
+
+
+def trade_size_profile(trades: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
+    """Trades, PnL, mean PnL and win rate per position-size band."""
+    return trades.groupBy(*by, size_band().alias("size_band")).agg(
+        F.count("*").alias("trades"),
+        money_sum("pnl").alias("pnl"),
+        exact_mean(F.col("pnl")).alias("avg_pnl"),
+        percent(F.count_if(is_win()), F.count("*")).alias("win_rate"),
+    )

@@ -394,3 +394,19 @@ SELECT account_id, count(CASE WHEN {_SO} THEN 1 END) AS exact_stopouts,
   count(CASE WHEN {_NEAR} THEN 1 END) AS slipped_stopouts,
   CAST(coalesce(sum(CASE WHEN {_NEAR} THEN pnl END), 0) AS DECIMAL(18,2)) AS slipped_pnl
 FROM current_trades GROUP BY account_id"""
+
+COST_DRAG_BY_SYMBOL_SQL = f"""WITH {CURRENT_TRADES_CTE}
+SELECT account_id, symbol, count(*) AS trades, {_MONEY_SUM} AS gross_pnl,
+  CAST(coalesce(sum(commission), 0) + coalesce(sum(swap), 0) AS DECIMAL(18,2)) AS costs,
+  CAST(coalesce(sum(pnl), 0) + coalesce(sum(commission), 0) + coalesce(sum(swap), 0) AS DECIMAL(18,2))
+    AS net_pnl
+FROM current_trades GROUP BY account_id, symbol"""
+
+TRADE_SIZE_PROFILE_SQL = f"""WITH {CURRENT_TRADES_CTE}
+SELECT account_id,
+  CASE WHEN position_size IS NULL THEN 'unknown' WHEN position_size < 0.05 THEN 'micro'
+       WHEN position_size < 0.5 THEN 'small' WHEN position_size < 2.0 THEN 'standard' ELSE 'large' END
+    AS size_band,
+  count(*) AS trades, {_MONEY_SUM} AS pnl, avg(CAST(pnl AS DOUBLE)) AS avg_pnl,
+  100.0 * {_WIN} / count(*) AS win_rate
+FROM current_trades GROUP BY 1, 2"""

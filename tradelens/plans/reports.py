@@ -264,3 +264,13 @@ def weekday_performance(spark: SparkSession, folder: str) -> DataFrame:
 def slipped_stopouts(spark: SparkSession, folder: str, tolerance: float = 0.0005) -> DataFrame:
     """Per account: exact stop-outs, stops filled within ``tolerance`` of the stop, and their PnL."""
     return M.slipped_stopouts(current(spark, folder), ACCOUNT, tolerance)
+
+
+def cost_drag_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and instrument: gross PnL, commission and swap costs, net PnL."""
+    return M.cost_drag_by_symbol(current(spark, folder), ACCOUNT)
+
+
+def trade_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and position-size band: trades, PnL, mean PnL and win rate."""
+    return M.trade_size_profile(current(spark, folder), ACCOUNT)
