@@ -43,4 +43,4 @@ def spark(scratch):
 @pytest.fixture(scope="session")
 def sample_dirs():
     root = data_root()
-    return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "odd")}
+    return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "sf0.1", "odd")}
