@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import io
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 

@@ -1,7 +1,6 @@
 """Small operators on hand-made trades, folders of files and directory scans."""
 
 import os
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -100,4 +99,4 @@ def test_statements_as_canonical(spark, sample_dirs):
     assert canon.columns == CANONICAL_COLUMNS
     r = canon.filter(F.col("stop_loss") == F.col("exit_price")).first()
     assert r is None or r["close_reason"] == "so"
-    assert Decimal(0) == Decimal(0)
+    assert {r["close_reason"] for r in canon.select("close_reason").distinct().collect()} <= {"so", "normal"}

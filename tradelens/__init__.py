@@ -6,5 +6,3 @@ drawdown, stop-out impact and activity regimes for one trader or many
 accounts. Every step is a DataFrame transformation, so Catalyst plans the
 whole job and the same code runs on a laptop or a large cluster.
 """
-
-__all__ = ["schemas"]
