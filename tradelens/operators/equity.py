@@ -13,7 +13,9 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.sequence import minute_bucket, running_count, running_sum, time_bucket
+from tradelens.operators.sequence import (
+    minute_bucket, running_count, tie_bucket, tiered_running_sum, time_bucket,
+)
 from tradelens.schemas import MONEY
 
 
@@ -28,13 +30,15 @@ def trade_equity_curve(trades: DataFrame, by: Sequence[str] = ("account_id",),
 
     cum_pnl is the running PnL (null on a trade without PnL, resuming after
     it); peak is the highest cum_pnl so far, starting at the first value
-    rather than 0; drawdown = cum_pnl - peak is never positive. Each task of
-    the first level holds one group's trades closing within ``bucket_seconds``;
-    narrow it when single periods are very busy.
+    rather than 0; drawdown = cum_pnl - peak is never positive.
+
+    Three levels: trades sharing an exact close time and trade-id prefix,
+    then the ``bucket_seconds`` periods, then the group, so neither a busy
+    account, a busy minute nor a single busy timestamp lands in one task.
     """
     by = list(by)
-    curve = running_sum(trades, by, close_order(by, tie), "pnl", time_bucket("closed_at", bucket_seconds),
-                        out="cum_pnl", peak="peak")
+    curve = tiered_running_sum(trades, by, close_order(by, tie), "pnl", tie_bucket("closed_at", tie),
+                               time_bucket("closed_at", bucket_seconds), out="cum_pnl", peak="peak")
     return (curve.withColumn("cum_pnl", F.col("cum_pnl").cast(MONEY))
             .withColumn("peak", F.col("peak").cast(MONEY))
             .withColumn("drawdown", (F.col("cum_pnl") - F.col("peak")).cast(MONEY)))
@@ -52,7 +56,7 @@ def drawdown_episodes(curve: DataFrame, by: Sequence[str] = ("account_id",)) ->
     rows = curve.filter(F.col("cum_pnl").isNotNull()).select(
         *by, "trade_id", "closed_at", "drawdown")
     rows = running_count(rows, by, order, F.col("drawdown") == 0, minute_bucket("closed_at"),
-                         out="_seg")
+                         out="_seg", fine=tie_bucket("closed_at", ["trade_id"]))
     sort_key = F.struct(F.col("closed_at").isNull(), F.col("closed_at"), F.col("trade_id"))
     under = rows.filter(F.col("drawdown") < 0)
     episodes = under.groupBy(*by, "_seg").agg(
@@ -85,7 +89,7 @@ def losing_streaks(trades: DataFrame, by: Sequence[str] = ("account_id",)) -> Da
     closed = trades.filter(F.col("closed_at").isNotNull()).select(*by, "trade_id", "closed_at", "pnl")
     not_loss = ~F.coalesce(F.col("pnl") < 0, F.lit(False))
     labelled = running_count(closed, by, close_order(by), not_loss, minute_bucket("closed_at"),
-                             out="_run")
+                             out="_run", fine=tie_bucket("closed_at", ["trade_id"]))
     key = F.struct(F.col("closed_at"), F.col("trade_id"))
     runs = labelled.filter(F.col("pnl") < 0).groupBy(*by, "_run").agg(
         F.count("*").alias("_len"),
