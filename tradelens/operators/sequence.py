@@ -1,22 +1,21 @@
 """Running totals over long ordered sequences without a single hot task.
 
-Two forms are provided: :func:`running_sum` with one level of buckets, and
-:func:`tiered_running_sum`, which adds a finer level (exact time plus a key
-prefix) so that even a single busy timestamp is split across tasks.
-
 A trade-level equity curve orders every trade of an account (or of the whole
 book) in one sequence. A plain window partitioned by account sends a hot
 account, or with no key the entire table, to one task. Here the sequence is
-cut into buckets that follow the order (minutes of the close time by
-default), and the running total is computed in two levels:
+cut into buckets that follow the order, and the running total is computed
+per level:
 
 1. within each bucket, a window running sum and running maximum;
-2. on the small table of bucket totals, the sum of all earlier buckets (the
+2. on the table of bucket totals, the sum of all earlier buckets (the
    offset) and the highest level reached in earlier buckets;
 
-and the two are joined back. Level 1 is keyed by (group, bucket) and spreads
-evenly; level 2 holds one row per bucket. Results equal the single-window
-answer on every row, with ties broken by the caller's full ordering.
+and the levels are joined back. :func:`running_sum` uses one level of
+buckets (minutes of the close time by default). :func:`tiered_running_sum`
+adds a finer level below it, the exact close time plus a key prefix, so that
+even a single busy timestamp is split across tasks. Results equal the
+single-window answer on every row, with ties broken by the caller's full
+ordering.
 """
 
 from __future__ import annotations

@@ -4,12 +4,13 @@ The stored table holds one row per (account_id, ticket): the winning raw
 delivery (kept for exact tie-breaking) and its typed canonical columns. It is
 partitioned by the close month a key had when first stored, so a batch
 rewrites only the months it touches: the months of its new keys and the
-home months of the keys it updates. Merging is a maximum, so it is associative, commutative and
-idempotent: batches may come in any order, and a replayed batch changes
-nothing. Each batch is first written to a staging folder and then copied
-over the touched month partitions with dynamic partition overwrite, and a
-commit log records the batches already applied, so a job stopped at any
-point resumes without losing or repeating work.
+home months of the keys it updates. Merging keeps the greatest delivery, so
+it is associative, commutative and idempotent: batches may come in any
+order, and a replayed batch changes nothing. Once the table holds rows, each
+batch is first written to a staging folder and then copied over the touched
+month partitions with dynamic partition overwrite; a commit log records the
+batches already applied, so a job stopped at any point resumes without
+losing or repeating work.
 """
 
 from __future__ import annotations
