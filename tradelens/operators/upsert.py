@@ -15,12 +15,12 @@ losing or repeating work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.cleaning import BROKER_TIME, parse_time_lenient
-from tradelens.operators.canonical import canonical_columns, latest_deliveries
+from tradelens.operators.canonical import canonical_columns, delivery_order, latest_deliveries
 from tradelens.schemas import CURRENT_COLUMNS, RAW_COLUMNS
 
 MONTH = "close_month"
@@ -93,7 +93,6 @@ class TradeStore:
         if batch_raw.filter(F.col("ticket").isNotNull()).isEmpty():
             self._commit(batch)
             return
-        rest = [c for c in RAW_COLUMNS if c not in ("account_id", "ticket")]
         incoming = latest_deliveries(batch_raw).withColumn("_home", F.lit(None).cast("string"))
         old = self.stored()
         if old is None:
@@ -107,11 +106,12 @@ class TradeStore:
             affected = old.filter(F.col(MONTH).isin(months)).select(
                 *RAW_COLUMNS, F.col(MONTH).alias("_home"))
             union = affected.unionByName(incoming)
-        order = F.struct(F.col("ingested_at").alias("_at"), *[F.col(c) for c in rest])
-        winners = union.groupBy("account_id", "ticket").agg(
-            F.max(order).alias("_w"), F.max("_home").alias("_home"))
-        winners = winners.select("account_id", "ticket", *[F.col(f"_w.{c}").alias(c) for c in rest],
-                                 "_home")
+        # One sort per key: rank the deliveries and carry the stored home month.
+        w = Window.partitionBy("account_id", "ticket").orderBy(*delivery_order())
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = (union.withColumn("_rank", F.row_number().over(w))
+                  .withColumn("_home", F.max("_home").over(whole)))
+        winners = ranked.filter(F.col("_rank") == 1).select(*RAW_COLUMNS, "_home")
         merged = stored_form_with_home(winners)
         if old is not None:
             # The new rows are read from the stored table, so they are staged
