@@ -100,3 +100,16 @@ def test_statements_as_canonical(spark, sample_dirs):
     r = canon.filter(F.col("stop_loss") == F.col("exit_price")).first()
     assert r is None or r["close_reason"] == "so"
     assert {r["close_reason"] for r in canon.select("close_reason").distinct().collect()} <= {"so", "normal"}
+
+
+def test_csv_and_parquet_layers_round_trip(spark, scratch):
+    from tradelens.sources.tables import read_csv_layer, read_layer, write_csv_layer, write_layer
+    t = trades(spark)
+    csv_path = os.path.join(scratch, "layers", "trades_csv")
+    for _ in range(2):
+        write_csv_layer(t, csv_path)
+    back = read_csv_layer(spark, csv_path, t.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, t.collect()), key=repr)
+    stored = write_layer(t, os.path.join(scratch, "layers", "trades_parquet"))
+    again = read_layer(spark, os.path.join(scratch, "layers", "trades_parquet"), t.schema)
+    assert stored.count() == again.count() == len(ROWS)
