@@ -93,3 +93,22 @@ def test_account_trades(spark, sample_dirs):
 def test_layer_control_totals(spark, sample_dirs, dataset):
     folder = sample_dirs[dataset]
     assert_same_rows(C.layer_control_totals(spark, folder), S.LAYER_CONTROL_TOTALS_SQL, folder)
+
+
+def test_upsert_job_resumes_after_a_stop(spark, sample_dirs, scratch):
+    folder = sample_dirs["odd"]
+    saved = spark.conf.get("tradelens.storage.dir")
+    spark.conf.set("tradelens.storage.dir", os.path.join(scratch, "resume-storage"))
+    try:
+        from tradelens.sources.tables import layer_path
+        raw = raw_rows(spark, folder)
+        store = TradeStore(spark, layer_path(spark, folder, "current_trades"))
+        first = C.ingestion_batches(raw, "quarter")[0]
+        # A run that stopped after its first batch left this behind.
+        store.merge(raw.filter(C.batch_label("quarter") == F.lit(first)), first)
+        assert store.committed() == {first}
+        result = C.upsert_canonical_trades(spark, folder, unit="quarter")
+        assert_same_rows(result, S.UPSERT_CANONICAL_TRADES_SQL, folder)
+        assert first in store.committed() and len(store.committed()) == len(C.ingestion_batches(raw, "quarter")) + 1
+    finally:
+        spark.conf.set("tradelens.storage.dir", saved)
