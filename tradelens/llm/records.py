@@ -85,7 +85,7 @@ class Encoder:
     space are encoded whole.
     """
 
-    MOST_WORDS = 400_000
+    MOST_WORDS = 1_000_000
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -126,28 +126,28 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
     Null texts are empty. Rows that repeat a doc_id stand side by side, ordered by text. Null
     doc_ids come first. Without rows there are no files and the index is empty.
     """
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A Python worker keeps a broadcast value, and so its encoder with the words it has seen.
+    model = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def write(batches):
-        encoder = Encoder(model.value)
+        encoder = model.value.get("encoder") or model.value.setdefault("encoder", Encoder(model.value["tokenizer"]))
         end = np.array([end_id], encoder.kind).tobytes()
         part, out, offset = TaskContext.get().partitionId(), None, 0
         store, place = fs.FileSystem.from_uri(folder)
         name = f"{part:06d}-{uuid.uuid4().hex}.records"
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                rows = batch.slice(start, 1000)
-                payloads = [ids + end for ids in encoder.encode([t or "" for t in rows.column(1).to_pylist()])]
-                data, sizes = framed(payloads)
-                if out is None:
-                    store.create_dir(place, recursive=True)
-                    out = store.open_output_stream(f"{place}/{name}")
-                out.write(data)
-                at = offset + np.cumsum(sizes) - sizes
-                offset += len(data)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([part] * len(rows), pa.int32()), pa.array([name] * len(rows)), pa.array(at),
-                     pa.array(sizes - 16)], ["doc_id", "part", "file", "offset", "length"])
+            payloads = [ids + end for start in range(0, len(batch), 1000)
+                        for ids in encoder.encode([t or "" for t in batch.column(1).slice(start, 1000).to_pylist()])]
+            data, sizes = framed(payloads)
+            if out is None:
+                store.create_dir(place, recursive=True)
+                out = store.open_output_stream(f"{place}/{name}")
+            out.write(data)
+            at = offset + np.cumsum(sizes) - sizes
+            offset += len(data)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([part] * len(batch), pa.int32()), pa.array([name] * len(batch), pa.string()),
+                 pa.array(at), pa.array(sizes - 16)], ["doc_id", "part", "file", "offset", "length"])
         if out is not None:
             out.close()
 
@@ -184,8 +184,7 @@ def read_records(index: DataFrame, folder: str, id_bytes: int = 2) -> DataFrame:
                 ids = np.frombuffer(record[12:-4], f"<u{id_bytes}")
                 out.append((doc_id, ids_before, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), record))
                 ids_before += len(ids)
-            for start in range(0, len(out), 1000):
-                check([row[4] for row in out[start:start + 1000]])
+            check([row[4] for row in out])
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*(row[:4] for row in out))] if out else
                                              [pa.array([], pa.int64())] * 4, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
