@@ -45,7 +45,7 @@ def test_upsert_any_batch_order_and_replay(spark, sample_dirs, scratch):
     raw = raw_rows(spark, folder)
     store = TradeStore(spark, os.path.join(scratch, "upsert-reverse"))
     label = C.batch_label("quarter")
-    batches = C.ingestion_batches(raw, "quarter")
+    batches = list(C.ingestion_batches(raw, "quarter"))
     for b in reversed(batches):
         store.merge(raw.filter(label == F.lit(b)), b)
     first = sorted(map(tuple, store.current().collect()), key=repr)

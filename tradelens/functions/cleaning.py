@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain number: optional sign, digits, at most one dot, at least one digit.
-PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # Broker time stamps: yyyy-MM-dd HH:mm:ss, yyyy.MM.dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss.
 BROKER_TIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ T]|[0-9]{4}[.][0-9]{2}[.][0-9]{2} )"
-    r"[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    r"[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 )
 
 # Export files: yyyy-MM-dd HH:mm:ss, yyyy.MM.dd HH:mm:ss or yyyy-MM-ddTHH:mm:ssZ (UTC).
 EXPORT_TIME = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2} |[0-9]{4}[.][0-9]{2}[.][0-9]{2} )[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-    r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2} |[0-9]{4}[.][0-9]{2}[.][0-9]{2} )[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+    r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 )
 
 # Statement records: yyyy.MM.dd HH:mm:ss (date and time already joined by one space).
-STATEMENT_TIME = r"^[0-9]{4}[.][0-9]{2}[.][0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STATEMENT_TIME = r"^[0-9]{4}[.][0-9]{2}[.][0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def col_(c: str | Column) -> Column:

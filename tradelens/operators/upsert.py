@@ -6,11 +6,9 @@ partitioned by the close month a key had when first stored, so a batch
 rewrites only the months it touches: the months of its new keys and the
 home months of the keys it updates. Merging keeps the greatest delivery, so
 it is associative, commutative and idempotent: batches may come in any
-order, and a replayed batch changes nothing. Once the table holds rows, each
-batch is first written to a staging folder and then copied over the touched
-month partitions with dynamic partition overwrite; a commit log records the
-batches already applied, so a job stopped at any point resumes without
-losing or repeating work.
+order, and a replayed batch changes nothing. Changed months and the batch's name
+are committed together (see :mod:`tradelens.operators.months`), so a job stopped
+at any point resumes without losing or repeating work.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from pyspark.sql import types as T
 
 from tradelens.functions.cleaning import BROKER_TIME, parse_time_lenient
 from tradelens.operators.canonical import canonical_columns, delivery_order, latest_deliveries
+from tradelens.operators.months import MonthlyTable
 from tradelens.schemas import CURRENT_COLUMNS, RAW_COLUMNS
 
 MONTH = "close_month"
@@ -51,16 +50,7 @@ class TradeStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.data = f"{self.path}/trades"
-        self.log = f"{self.path}/_commits"
-        self.staging = f"{self.path}/_staging"
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        self.table = MonthlyTable(spark, path, self.schema(), MONTH)
 
     def schema(self) -> T.StructType:
         """The stored schema, so the month partition is always read as text."""
@@ -70,16 +60,12 @@ class TradeStore:
         empty = self.spark.createDataFrame([], T.StructType(fields))
         return stored_form_with_home(empty).schema
 
-    def stored(self) -> DataFrame | None:
-        if not self._exists(self.data):
-            return None
-        return self.spark.read.schema(self.schema()).parquet(self.data)
+    def stored(self, months: list[str] | None = None) -> DataFrame:
+        return self.table.read(months)
 
     def committed(self) -> set[str]:
         """Names of the batches already merged."""
-        if not self._exists(self.log):
-            return set()
-        return {r["batch"] for r in self.spark.read.parquet(self.log).select("batch").collect()}
+        return self.table.batches()
 
     def merge(self, batch_raw: DataFrame, batch: str) -> None:
         """Merge one batch of raw rows, unless the commit log says it is done.
@@ -91,42 +77,19 @@ class TradeStore:
         if batch in self.committed():
             return
         if batch_raw.filter(F.col("ticket").isNotNull()).isEmpty():
-            self._commit(batch)
+            self.table.note(batch)
             return
         incoming = latest_deliveries(batch_raw).withColumn("_home", F.lit(None).cast("string"))
-        old = self.stored()
-        if old is None:
-            union = incoming
-        else:
-            keys = incoming.select("account_id", "ticket")
-            home_months = (old.select("account_id", "ticket", MONTH)
-                           .join(keys, on=["account_id", "ticket"], how="left_semi").select(MONTH))
-            new_months = incoming.select(close_month().alias(MONTH))
-            months = [r[MONTH] for r in home_months.union(new_months).distinct().collect()]
-            affected = old.filter(F.col(MONTH).isin(months)).select(
-                *RAW_COLUMNS, F.col(MONTH).alias("_home"))
-            union = affected.unionByName(incoming)
+        home_months = self.stored().join(incoming.select("account_id", "ticket"), ["account_id", "ticket"], "left_semi").select(MONTH)
+        months = [r[MONTH] for r in home_months.union(incoming.select(close_month().alias(MONTH))).distinct().collect()]
+        union = self.stored(months).select(*RAW_COLUMNS, F.col(MONTH).alias("_home")).unionByName(incoming)
         # One sort per key: rank the deliveries and carry the stored home month.
         w = Window.partitionBy("account_id", "ticket").orderBy(*delivery_order())
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranked = (union.withColumn("_rank", F.row_number().over(w))
                   .withColumn("_home", F.max("_home").over(whole)))
         winners = ranked.filter(F.col("_rank") == 1).select(*RAW_COLUMNS, "_home")
-        merged = stored_form_with_home(winners)
-        if old is not None:
-            # The new rows are read from the stored table, so they are staged
-            # first rather than written over the files being read.
-            merged.write.mode("overwrite").partitionBy(MONTH).parquet(self.staging)
-            merged = self.spark.read.schema(self.schema()).parquet(self.staging)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(self.data))
-        self._commit(batch)
-
-    def _commit(self, batch: str) -> None:
-        self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(self.log)
+        self.table.replace(stored_form_with_home(winners), batch)
 
     def current(self) -> DataFrame:
-        stored = self.stored()
-        if stored is None:
-            raise FileNotFoundError(f"no stored trades at {self.data}")
-        return current_view(stored)
+        return current_view(self.stored())

@@ -12,7 +12,7 @@ from tradelens.operators import canonical as C
 from tradelens.operators.upsert import TradeStore
 from tradelens.plans.reports import current, raw_rows, stopout_mart
 from tradelens.schemas import CANONICAL_COLUMNS, CURRENT_COLUMNS
-from tradelens.sources.tables import layer_path, write_layer
+from tradelens.sources.tables import layer_path, new_version, write_layer
 
 log = logging.getLogger(__name__)
 
@@ -39,26 +39,27 @@ def batch_label(unit: str = "quarter"):
     raise ValueError(f"unknown batch unit: {unit}")
 
 
-def ingestion_batches(raw: DataFrame, unit: str = "quarter") -> list[str]:
-    """Batch labels in ingestion order; a handful of calendar periods, not data."""
-    return sorted(r[0] for r in raw.select(batch_label(unit)).distinct().collect() if r[0] is not None)
+def ingestion_batches(raw: DataFrame, unit: str = "quarter") -> dict[str, str]:
+    """Each calendar period of ingestion with a name that changes when its rows do."""
+    label = F.coalesce(batch_label(unit), F.lit("undated"))
+    content = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    found = raw.groupBy(label.alias("label")).agg(F.count("*").alias("n"), content.alias("content")).collect()
+    return {r.label: f"{r.label}:{r.n}:{r.content}" for r in sorted(found)}
 
 
 def upsert_canonical_trades(spark: SparkSession, folder: str, unit: str = "year") -> DataFrame:
     """Merge the raw rows into the stored trades table batch by batch, in ingestion order.
 
     Batches already in the store's commit log are skipped, so a stopped job
-    resumes where it left off, and re-running the whole job is a no-op.
+    resumes where it left off, and re-running the whole job changes nothing. A
+    period that has gained rows since is merged again, which is harmless for its old rows.
     """
     raw = raw_rows(spark, folder)
     store = TradeStore(spark, layer_path(spark, folder, "current_trades"))
     label = batch_label(unit)
-    done = store.committed()
-    for batch in ingestion_batches(raw, unit):
-        if batch not in done:
-            store.merge(raw.filter(label == F.lit(batch)), batch)
-    if "undated" not in done:
-        store.merge(raw.filter(F.col("ingested_at").isNull()), "undated")
+    for period, batch in ingestion_batches(raw, unit).items():
+        rows = F.col("ingested_at").isNull() if period == "undated" else label == F.lit(period)
+        store.merge(raw.filter(rows), batch)
     return store.current()
 
 
@@ -76,16 +77,21 @@ def publish_layers(spark: SparkSession, folder: str, target: str | None = None)
     """
     target = target or layer_path(spark, folder, "published/current_trades")
     trades = current(spark, folder).withColumn("close_month", F.date_format("closed_at", "yyyy-MM"))
-    trades.write.mode("overwrite").partitionBy("close_month").parquet(target)
-    published = spark.read.schema(trades.schema).parquet(target)
+    published = write_layer(trades, target, ["close_month"])
     return published.groupBy("close_month").agg(
         F.count("*").alias("trades"), money_sum("pnl").alias("pnl"))
 
 
 def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store ``df`` as an external catalog table at ``path`` (overwriting) and return it."""
-    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Store ``df`` below ``path`` and point the external catalog table ``name`` to it.
+
+    The table changes only after the rows are complete.
+    """
+    spark = df.sparkSession
+    version = new_version(path)
+    df.write.parquet(version)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.catalog.createTable(name, path=version, source="parquet", schema=df.schema)
 
 
 def materialize_view(spark: SparkSession, name: str, sql: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Steps run in order and each one reads what the previous one stored, so a
 failure stops the flow and leaves the layers already published in place.
-Every write overwrites, so re-running on the same input gives the same
-layers.
+Every write makes a new version of its layer, so re-running on the same input
+gives the same layers and a failure leaves the earlier ones.
 """
 
 from __future__ import annotations
@@ -21,10 +21,8 @@ log = logging.getLogger(__name__)
 
 
 def publish_partitioned(df: DataFrame, target: str, month_of: str) -> DataFrame:
-    """Overwrite ``target`` with ``df`` partitioned by the yyyy-MM of ``month_of``."""
-    out = df.withColumn("month", F.date_format(F.col(month_of), "yyyy-MM"))
-    out.write.mode("overwrite").partitionBy("month").parquet(target)
-    return df.sparkSession.read.schema(out.schema).parquet(target)
+    """Store ``df`` as the newest version at ``target``, partitioned by the yyyy-MM of ``month_of``."""
+    return write_layer(df.withColumn("month", F.date_format(F.col(month_of), "yyyy-MM")), target, ["month"])
 
 
 def nightly_refresh(spark: SparkSession, folder: str, publish_root: str | None = None) -> DataFrame:

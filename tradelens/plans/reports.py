@@ -205,7 +205,7 @@ def broker_performance(spark: SparkSession, folder: str) -> DataFrame:
     """
     accounts = read_table(spark, folder, "trading_accounts").select(
         "account_id",
-        F.lower(F.regexp_replace(F.trim(F.col("broker")), r"\s+", " ")).alias("_broker"))
+        F.lower(F.trim(F.regexp_replace(F.col("broker"), r"\s+", " "))).alias("_broker"))
     per_account = current(spark, folder).groupBy("account_id").agg(
         F.count("*").alias("_trades"),
         F.sum("pnl").alias("_pnl"),

@@ -10,6 +10,7 @@ it (finding records, typing, grouping) is ordinary Spark SQL.
 
 from __future__ import annotations
 
+import re
 import sys
 from email import message_from_bytes
 from html.parser import HTMLParser
@@ -53,6 +54,9 @@ class _TextNodes(HTMLParser):
         if tag in self._hidden and self._depth:
             self._depth -= 1
 
+    def unknown_decl(self, data):
+        """Marked sections such as <![foo[x]]> are no text, like comments."""
+
     def handle_data(self, data):
         if not self._depth and data:
             self.parts.append(data)
@@ -61,8 +65,11 @@ class _TextNodes(HTMLParser):
 def html_text(markup: str) -> str:
     """Text nodes of ``markup`` joined by one space, so table cells become tokens."""
     parser = _TextNodes()
-    parser.feed(markup)
-    parser.close()
+    try:
+        parser.feed(markup)
+        parser.close()
+    except AssertionError:  # a marked section of an unknown kind
+        return html_text(re.sub(r"<!\[.*?(\]>|\Z)", " ", markup, flags=re.S))
     return " ".join(parser.parts)
 
 
@@ -80,7 +87,7 @@ def _decoded(part) -> str:
     charset = part.get_content_charset() or "ascii"
     try:
         return payload.decode(charset, errors="replace")
-    except LookupError:
+    except (LookupError, UnicodeError):
         return payload.decode("utf-8", errors="replace")
 
 

@@ -3,8 +3,8 @@
 Inputs are Parquet tables in one folder, ``<folder>/<name>.parquet``.
 Processed layers go to shared storage: the folder named by the session
 setting ``tradelens.storage.dir``, else the cluster's ``spark.checkpoint.dir``,
-else the SQL warehouse folder. Each input folder gets its own subfolder, so
-runs over different inputs never overwrite each other's layers.
+else, in local mode only, the SQL warehouse folder. Each input folder gets its own subfolder, so
+runs over different inputs never mix their layers.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,18 +28,11 @@ def storage_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    root = root.rstrip("/")
-    ensure_checkpoint_dir(spark, root)
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
-    """Give the context a checkpoint folder only when the cluster named none."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{root}/tradelens-checkpoints")
+    if not root:
+        raise ValueError("set spark.checkpoint.dir or tradelens.storage.dir to a folder that all executors share")
+    return root.rstrip("/")
 
 
 def input_tag(folder: str) -> str:
@@ -52,26 +47,38 @@ def layer_path(spark: SparkSession, folder: str, layer: str) -> str:
     return f"{storage_root(spark)}/tradelens/{input_tag(folder)}/{layer}"
 
 
+def new_version(path: str) -> str:
+    """A new folder below ``path``; names sort by time."""
+    return f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and return the stored rows.
+    """Store ``df`` as the newest version of the layer at ``path`` and return the stored rows.
 
-    Reading the written files back cuts the lineage, so later steps and any
-    recomputation after a lost executor start from storage.
+    Each version has its own folder and counts only once Spark has marked it
+    complete, so a failed write leaves the layer as it was, and results read
+    from earlier versions stay readable. Reading the written files back cuts the
+    lineage: later steps and any recomputation after a lost executor start from
+    storage. Old versions are left for the storage's own clean-up.
     """
-    writer_df = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = writer_df.write.mode("overwrite")
+    version = new_version(path)
+    writer = (df.sortWithinPartitions(*sort_by) if sort_by else df).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
 def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """The newest complete version of the layer at ``path``."""
+    context = spark.sparkContext
+    pattern = context._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        raise FileNotFoundError(f"no complete layer at {path}")
+    newest = max(status.getPath().getParent().toString() for status in found)
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(newest)
 
 
 def write_csv_layer(df: DataFrame, path: str) -> None:

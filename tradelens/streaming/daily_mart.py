@@ -21,10 +21,16 @@ from pyspark.sql import types as T
 
 from tradelens.operators import daily as D
 from tradelens.operators.canonical import current_trades, latest_deliveries
+from tradelens.operators.months import MonthlyTable
 from tradelens.operators.upsert import TradeStore
 from tradelens.schemas import RAW_COLUMNS
 
 MART_MONTH = "month"
+DAYS = T.StructType([
+    T.StructField("account_id", T.LongType()), T.StructField("date", T.DateType()),
+    T.StructField("pnl", T.DecimalType(18, 2)), T.StructField("trade_count", T.LongType()),
+    T.StructField("win_trades", T.LongType()), T.StructField("loss_trades", T.LongType()),
+    T.StructField("stopout_count", T.LongType()), T.StructField(MART_MONTH, T.StringType())])
 
 
 def within_months(col: str, months: list[str]):
@@ -53,22 +59,20 @@ class DailyMartStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.trades = TradeStore(spark, f"{self.root}/current")
-        self.days = f"{self.root}/days"
-        self.touched = f"{self.root}/_touched"
+        self.days = MonthlyTable(spark, f"{self.root}/days", DAYS, MART_MONTH)
+        self.touched = MonthlyTable(spark, f"{self.root}/touched", T.StructType([T.StructField("m", T.StringType())]), "m")
 
     def _months_of(self, batch_raw: DataFrame, batch: str) -> list[str]:
-        path = f"{self.touched}/batch={batch}"
-        if not self.trades._exists(path):
-            new = current_trades(batch_raw).select(F.date_format("closed_at", "yyyy-MM").alias("m"))
-            months = new
-            stored = self.trades.stored()
-            if stored is not None:
-                keys = latest_deliveries(batch_raw).select("account_id", "ticket")
-                old = (stored.join(keys, on=["account_id", "ticket"], how="left_semi")
-                       .select(F.date_format("t_closed_at", "yyyy-MM").alias("m")))
-                months = new.union(old)
-            months.filter(F.col("m").isNotNull()).distinct().write.mode("overwrite").parquet(path)
-        return [r["m"] for r in self.spark.read.parquet(path).collect()]
+        for entry in self.touched.log():
+            if entry.batch == batch:
+                return entry.months
+        new = current_trades(batch_raw).select(F.date_format("closed_at", "yyyy-MM").alias("m"))
+        keys = latest_deliveries(batch_raw).select("account_id", "ticket")
+        old = (self.trades.stored().join(keys, on=["account_id", "ticket"], how="left_semi")
+               .select(F.date_format("t_closed_at", "yyyy-MM").alias("m")))
+        months = [r.m for r in new.union(old).filter(F.col("m").isNotNull()).distinct().collect()]
+        self.touched.note(batch, months=months)
+        return months
 
     def apply(self, batch_raw: DataFrame, batch: str) -> None:
         months = self._months_of(batch_raw, batch)
@@ -85,19 +89,11 @@ class DailyMartStore:
         empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in days.schema.fields
                  if f.name != MART_MONTH]
         rows = days.unionByName(marks.select(*empty, MART_MONTH))
-        staging = f"{self.root}/_staging_days"
-        rows.write.mode("overwrite").partitionBy(MART_MONTH).parquet(staging)
-        (self.spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(MART_MONTH).parquet(self.days))
+        self.days.replace(rows.select(*DAYS.names), batch)
 
     def mart(self) -> DataFrame:
         """The daily mart with stop-outs: stored days plus running totals and the flag."""
-        schema = T.StructType([
-            T.StructField("account_id", T.LongType()), T.StructField("date", T.DateType()),
-            T.StructField("pnl", T.DecimalType(18, 2)), T.StructField("trade_count", T.LongType()),
-            T.StructField("win_trades", T.LongType()), T.StructField("loss_trades", T.LongType()),
-            T.StructField("stopout_count", T.LongType()), T.StructField(MART_MONTH, T.StringType())])
-        days = self.spark.read.schema(schema).parquet(self.days).filter(F.col("account_id").isNotNull())
+        days = self.days.read().filter(F.col("account_id").isNotNull())
         marted = D.flag_overtrading(D.with_equity(days, ["account_id"]))
         return marted.select("account_id", "date", "pnl", "trade_count", "win_trades", "loss_trades",
                              "cumulative_pnl", "overtrading", "stopout_count")
