@@ -2,7 +2,7 @@
 
 The functions work on the UTF-8 bytes of many texts at once with numpy, so no
 Python string is made per word. Words are runs of bytes other than space and
-tab to carriage return. Blocks of a few megabytes bound the memory; a text is
+tab to carriage return. Blocks of half a megabyte bound the memory; a text is
 never cut.
 """
 
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 SOLID = np.ones(256, bool)
 SOLID[[9, 10, 11, 12, 13, 32]] = False
