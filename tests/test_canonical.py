@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tradelens.sources.tables import read_layer
 from tradelens.operators.upsert import TradeStore
 from tradelens.plans import canonical as C
 from tradelens.plans import report_sql as S
@@ -79,7 +80,7 @@ def test_publish_layers(spark, sample_dirs, scratch):
     for _ in range(2):
         manifest = C.publish_layers(spark, folder, target)
     assert_same_rows(manifest, S.PUBLISH_LAYERS_SQL, folder)
-    back = spark.read.parquet(target).drop("close_month").select(*CURRENT_COLUMNS)
+    back = read_layer(spark, target).drop("close_month").select(*CURRENT_COLUMNS)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         map(tuple, current(spark, folder).collect()), key=repr)
 
@@ -103,12 +104,13 @@ def test_upsert_job_resumes_after_a_stop(spark, sample_dirs, scratch):
         from tradelens.sources.tables import layer_path
         raw = raw_rows(spark, folder)
         store = TradeStore(spark, layer_path(spark, folder, "current_trades"))
-        first = C.ingestion_batches(raw, "quarter")[0]
+        batches = C.ingestion_batches(raw, "quarter")
+        period, first = next(iter(batches.items()))
         # A run that stopped after its first batch left this behind.
-        store.merge(raw.filter(C.batch_label("quarter") == F.lit(first)), first)
+        store.merge(raw.filter(C.batch_label("quarter") == F.lit(period)), first)
         assert store.committed() == {first}
         result = C.upsert_canonical_trades(spark, folder, unit="quarter")
         assert_same_rows(result, S.UPSERT_CANONICAL_TRADES_SQL, folder)
-        assert first in store.committed() and len(store.committed()) == len(C.ingestion_batches(raw, "quarter")) + 1
+        assert store.committed() == set(batches.values())
     finally:
         spark.conf.set("tradelens.storage.dir", saved)

@@ -43,6 +43,8 @@ CASES = {
     "weekday_performance": (R.weekday_performance, S.WEEKDAY_PERFORMANCE_SQL),
     "slipped_stopouts": (R.slipped_stopouts, S.SLIPPED_STOPOUTS_SQL),
     "cost_drag_by_symbol": (R.cost_drag_by_symbol, S.COST_DRAG_BY_SYMBOL_SQL),
+    "stopout_day_runs": (R.stopout_day_runs, S.STOPOUT_DAY_RUNS_SQL),
+    "account_currency_normalized_pnl": (R.account_currency_normalized_pnl, S.ACCOUNT_CURRENCY_NORMALIZED_PNL_SQL),
     "trade_size_profile": (R.trade_size_profile, S.TRADE_SIZE_PROFILE_SQL),
 }
 

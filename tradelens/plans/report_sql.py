@@ -410,3 +410,32 @@ SELECT account_id,
   count(*) AS trades, {_MONEY_SUM} AS pnl, avg(CAST(pnl AS DOUBLE)) AS avg_pnl,
   100.0 * {_WIN} / count(*) AS win_rate
 FROM current_trades GROUP BY 1, 2"""
+
+STOPOUT_DAY_RUNS_SQL = f"""
+WITH {CURRENT_TRADES_CTE},
+days AS (
+  SELECT account_id, CAST(closed_at AS DATE) AS date, {_MONEY_SUM} AS pnl, count(CASE WHEN {_SO} THEN 1 END) AS stopouts
+  FROM current_trades WHERE closed_at IS NOT NULL GROUP BY 1, 2
+),
+marked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY date)
+    - row_number() OVER (PARTITION BY account_id, stopouts > 0 ORDER BY date) AS run FROM days
+)
+SELECT account_id, min(date) AS run_start, max(date) AS run_end, count(*) AS days,
+  CAST(sum(stopouts) AS BIGINT) AS stopouts, {_MONEY_SUM} AS pnl
+FROM marked WHERE stopouts > 0 GROUP BY account_id, run
+"""
+
+ACCOUNT_CURRENCY_NORMALIZED_PNL_SQL = f"""
+WITH {CURRENT_TRADES_CTE},
+priced AS (
+  SELECT t.account_id, a.base_currency, t.pnl, (
+    SELECT r.rate FROM exchange_rates r WHERE r.currency = a.base_currency AND r.date <= CAST(t.closed_at AS DATE)
+    ORDER BY r.date DESC, r.rate_id DESC LIMIT 1) AS rate
+  FROM current_trades t LEFT JOIN trading_accounts a ON a.account_id = t.account_id
+)
+SELECT account_id, base_currency, count(*) AS trades, {_MONEY_SUM} AS pnl,
+  CAST(round(sum(CAST(pnl AS DECIMAL(18,2)) * CAST(rate AS DECIMAL(18,8))), 2) AS DECIMAL(18,2)) AS pnl_usd,
+  count(CASE WHEN pnl IS NOT NULL AND rate IS NULL THEN 1 END) AS unconverted_trades
+FROM priced GROUP BY 1, 2
+"""

@@ -3,7 +3,7 @@
 Each job takes the Spark session and the folder holding the input tables
 and returns a DataFrame. The current trades (latest delivery per account
 and ticket, typed) are recomputed inside each plan from ``broker_trades_raw``;
-Catalyst prunes the raw columns a report does not need.
+ranking the deliveries needs all raw columns, to break ties.
 """
 
 from __future__ import annotations
@@ -274,3 +274,39 @@ def cost_drag_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
 def trade_size_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and position-size band: trades, PnL, mean PnL and win rate."""
     return M.trade_size_profile(current(spark, folder), ACCOUNT)
+
+
+def stopout_day_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, runs of consecutive trading days that each had a stop-out.
+
+    Days without trades neither count nor break a run. The windows run over an
+    account's days, which the calendar bounds.
+    """
+    clean = F.count_if(F.col("stopout_count") == 0).over(Window.partitionBy("account_id").orderBy("date"))
+    days = stopout_mart(spark, folder).withColumn("_run", clean).filter("stopout_count > 0")
+    return days.groupBy("account_id", "_run").agg(
+        F.min("date").alias("run_start"), F.max("date").alias("run_end"), F.count("*").alias("days"),
+        F.sum("stopout_count").alias("stopouts"), money_sum("pnl").alias("pnl")).drop("_run")
+
+
+def account_currency_normalized_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, total PnL in its own currency and in US dollars.
+
+    Each trade is converted at the latest rate not after its closing day; of several
+    rates for one day the last published counts. Trades are summed by
+    account and day first, so only these rows meet the small rate table.
+    """
+    published = read_table(spark, folder, "exchange_rates").groupBy("currency", "date").agg(
+        F.max_by("rate", "rate_id").alias("_rate"))
+    rates = published.select(F.col("currency").alias("_currency"), "_rate", F.col("date").alias("_from"),
+                             F.lead("date").over(Window.partitionBy("currency").orderBy("date")).alias("_until"))
+    accounts = read_table(spark, folder, "trading_accounts").select("account_id", "base_currency")
+    days = current(spark, folder).groupBy("account_id", F.to_date("closed_at").alias("_day")).agg(
+        F.count("*").alias("_trades"), F.count("pnl").alias("_priced"), F.sum("pnl").alias("_pnl"))
+    holds = ((F.col("base_currency") == F.col("_currency")) & (F.col("_day") >= F.col("_from"))
+             & (F.col("_until").isNull() | (F.col("_day") < F.col("_until"))))
+    joined = days.join(accounts, "account_id", "left").join(rates, holds, "left")
+    return joined.groupBy("account_id", "base_currency").agg(
+        F.sum("_trades").alias("trades"), money_sum("_pnl").alias("pnl"),
+        F.round(F.sum(F.col("_pnl").cast("decimal(20,2)") * F.col("_rate").cast("decimal(18,8)")), 2).cast(MONEY).alias("pnl_usd"),
+        F.sum(F.when(F.col("_rate").isNull(), F.col("_priced")).otherwise(0)).alias("unconverted_trades"))
