@@ -1,5 +1,6 @@
 """Plan shape: pushdown, no single-task trade windows, Python only for e-mail decoding."""
 
+from tradelens.operators.canonical import current_trades, latest_deliveries
 from tradelens.plans import ledger as L
 from tradelens.plans import reports as R
 from tradelens.plans import statements as ST
@@ -31,5 +32,21 @@ def test_python_only_decodes_mail(spark, sample_dirs):
 
 
 def test_filters_reach_the_scan(spark, sample_dirs):
-    plan = physical(R.losing_trades(spark, sample_dirs["sf0.001"]))
+    plan = physical(latest_deliveries(R.raw_rows(spark, sample_dirs["sf0.001"])))
     assert "PushedFilters: [IsNotNull(ticket)]" in plan
+
+
+def test_reports_read_only_their_columns_and_rank_nothing(spark, sample_dirs):
+    plan = physical(R.stopout_frequency(spark, sample_dirs["sf0.001"]))
+    assert "ReadSchema: struct<account_id:bigint,closing_price:string,stop_loss:string>" in plan
+    assert "Window" not in plan and "row_number" not in plan
+
+
+def test_reports_follow_a_changed_table(spark, sample_dirs, scratch):
+    folder = f"{scratch}/growing"
+    raw = R.raw_rows(spark, sample_dirs["sf0.001"])
+    early = "ingested_at < timestamp_ntz'2024-01-01 00:00:00'"
+    for rows, mode in ((raw.filter(early), "error"), (raw.filter(f"NOT {early}"), "append")):
+        rows.write.mode(mode).parquet(f"{folder}/broker_trades_raw.parquet")
+        so_far = spark.read.parquet(f"{folder}/broker_trades_raw.parquet")
+        assert sorted(R.current(spark, folder).collect(), key=str) == sorted(current_trades(so_far).collect(), key=str)

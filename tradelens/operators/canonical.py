@@ -65,9 +65,14 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rank") == 1).select(*RAW_COLUMNS)
 
 
+def type_deliveries(latest: DataFrame) -> DataFrame:
+    """Canonical trades of the rows that :func:`latest_deliveries` returned."""
+    return latest.select(*canonical_columns(), "ingested_at")
+
+
 def current_trades(raw: DataFrame) -> DataFrame:
     """The current canonical trades: winners of :func:`latest_deliveries`, typed."""
-    return latest_deliveries(raw).select(*canonical_columns(), "ingested_at")
+    return type_deliveries(latest_deliveries(raw))
 
 
 def current_trades_as_of(raw: DataFrame, cutoff) -> DataFrame:
@@ -78,5 +83,5 @@ def current_trades_as_of(raw: DataFrame, cutoff) -> DataFrame:
 
 __all__ = [
     "CANONICAL_COLUMNS", "CURRENT_COLUMNS", "build_canonical", "canonical_columns",
-    "current_trades", "current_trades_as_of", "latest_deliveries",
+    "current_trades", "current_trades_as_of", "latest_deliveries", "type_deliveries",
 ]

@@ -1,9 +1,10 @@
 """Reports over the current trades of the collector's broker rows.
 
 Each job takes the Spark session and the folder holding the input tables
-and returns a DataFrame. The current trades (latest delivery per account
-and ticket, typed) are recomputed inside each plan from ``broker_trades_raw``;
-ranking the deliveries needs all raw columns, to break ties.
+and returns a DataFrame. Ranking the deliveries of ``broker_trades_raw`` needs
+all its columns, to break ties, so it is done once for each state of the table: the
+latest delivery per account and ticket is stored, and every report reads only the
+columns it uses from there.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from tradelens.functions.cleaning import is_stopout, money_sum, percent
 from tradelens.operators import daily as D
 from tradelens.operators import equity as E
 from tradelens.operators import metrics as M
-from tradelens.operators.canonical import current_trades
+from tradelens.operators.canonical import latest_deliveries, type_deliveries
 from tradelens.schemas import MONEY
-from tradelens.sources.tables import layer_path, read_table, write_layer
+from tradelens.sources.tables import layer_path, read_layer, read_table, table_state, write_layer
 
 ACCOUNT = ["account_id"]
 
@@ -26,9 +27,18 @@ def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "broker_trades_raw")
 
 
+def latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored latest delivery of each trade, brought up to date if the raw table has changed."""
+    layer = layer_path(spark, folder, f"latest_deliveries/{table_state(spark, folder, 'broker_trades_raw')}")
+    try:
+        return read_layer(spark, layer)
+    except FileNotFoundError:
+        return write_layer(latest_deliveries(raw_rows(spark, folder)), layer)
+
+
 def current(spark: SparkSession, folder: str) -> DataFrame:
     """Current canonical trades of the broker rows in ``folder``."""
-    return current_trades(raw_rows(spark, folder))
+    return type_deliveries(latest(spark, folder))
 
 
 def stopout_mart(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,21 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_state(spark: SparkSession, folder: str, name: str) -> str:
+    """A name for the present files of a table; it changes when any file does. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder.rstrip('/')}/{name}.parquet")
+    content = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    n, total = files.agg(F.count("*"), content).first()
+    return f"{n}-{total}"
+
+
 def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get("tradelens.storage.dir", None)
     if not root:
