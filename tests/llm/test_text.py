@@ -1,15 +1,17 @@
 """Word, line and checksum helpers and the text counts against plain re-implementations."""
 
+import os
 import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tradelens.llm.near_duplicates import shingle_sets
-from tradelens.llm.records import framed, masked_checksums
+from tradelens.llm.records import Encoder, framed, masked_checksums
 from tradelens.llm.statistics import count_texts
 from tradelens.llm.text import blocks
 
@@ -61,3 +63,35 @@ def test_checksums_and_frames():
     assert ((rotated >> 17) | (rotated << 15)) % 2**32 == 0xE3069283  # the published check value of CRC-32C
     raw, sizes = framed([b"", b"abc"])
     assert sizes.tolist() == [16, 19] and raw[16:24] == (3).to_bytes(8, "little") and raw[28:31] == b"abc"
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 5, 1023, 1024, 1025, 2048, 5003]), max_size=6))
+def test_checksums_of_long_spans(sizes):
+    def plain(span):
+        crc = 0xFFFFFFFF
+        for byte in span:
+            crc ^= byte
+            for _ in range(8):
+                crc = crc >> 1 ^ (0x82F63B78 if crc & 1 else 0)
+        crc ^= 0xFFFFFFFF
+        return ((crc >> 15 | crc << 17) + 0xA282EAD8) % 2**32
+
+    data = np.random.default_rng(len(sizes)).integers(0, 256, sum(sizes), dtype=np.uint8)
+    starts = np.cumsum([0, *sizes])[:-1]
+    got = masked_checksums(data, starts, np.array(sizes, np.int64)).tolist()
+    assert got == [plain(data[a:a + n].tolist()) for a, n in zip(starts, sizes)]
+
+
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def encoder(request):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], request.param), encoding="utf-8") as file:
+        return Encoder(file.read())
+
+
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from([
+    "the", "The", "'s", "'ll", " ", " ", "\n", "\t", "\x1c", "\x85", " ", " ", "1", "²", "½", ".", "!?", "é", "ß", "Ж", "“", "…",
+    "中", "क्षि", "🙂", "꟎", "՘", "<|endoftext|>"]), max_size=12).map("".join), max_size=4))
+def test_words_encode_as_whole_texts_do(encoder, texts):
+    assert encoder.encode(texts) == [encoder.whole(text) for text in texts]

@@ -13,14 +13,18 @@ readers can fetch documents in any order.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from codecs import charmap_decode
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -30,26 +34,32 @@ from tokenizers import Tokenizer
 
 from tradelens.llm.tables import attach, work_folder
 
+# Bytes of a record that are checksummed in one go.
+CHUNK = 1024
 INDEX = "doc_id long, part int, file string, offset long, length long"
 
 
-def checksum_tables() -> np.ndarray:
-    """CRC-32C of each byte value followed by 0 to 3 zero bytes."""
+@cache
+def checksum_tables() -> tuple[np.ndarray, np.ndarray]:
+    """What CRC-32C does to each byte of its state: followed by 0 to 3 zero bytes, and by ``CHUNK`` ones."""
     table = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         table = np.where(table & 1, (table >> 1) ^ np.uint32(0x82F63B78), table >> 1)
     tables = [table]
     for _ in range(3):
         tables.append((tables[-1] >> 8) ^ table[tables[-1] & 255])
-    return np.array(tables)
+    far = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
+    for _ in range(CHUNK):
+        far = (far >> 8) ^ table[far & 255]
+    return np.array(tables), far
 
 
-def masked_checksums(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Masked CRC-32C of many byte spans, computed side by side, four bytes a step."""
-    tables = checksum_tables()
+def checksum_states(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, state: int) -> np.ndarray:
+    """CRC-32C states after many byte spans, computed side by side, four bytes a step."""
+    tables, _ = checksum_tables()
     order = np.argsort(-sizes, kind="stable")
     at, left = starts[order].copy(), sizes[order]
-    crc = np.full(len(order), 0xFFFFFFFF, np.uint32)
+    crc = np.full(len(order), state, np.uint32)
     for live in np.searchsorted(-(left // 4), -np.arange(int(left.max(initial=0)) // 4), "left"):
         here = at[:live]
         x = crc[:live].copy()
@@ -59,12 +69,33 @@ def masked_checksums(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     for k in range(3):
         some = np.flatnonzero(left % 4 > k)
         crc[some] = (crc[some] >> 8) ^ tables[0][(crc[some] & 255) ^ data[at[some] + k]]
-    crc = ~crc
     out = np.empty_like(crc)
-    out[order] = ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
+    out[order] = crc
     return out
 
 
+def masked_checksums(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Masked CRC-32C of many byte spans.
+
+    All chunks of all spans are summed side by side, so one long span doesn't
+    take many steps of its own. The states are then moved past the later chunks and added.
+    """
+    _, far = checksum_tables()
+    crc = checksum_states(data, starts, sizes % CHUNK, 0xFFFFFFFF)
+    chunks = sizes // CHUNK
+    first = np.cumsum(chunks) - chunks
+    span = np.repeat(np.arange(len(sizes)), chunks)
+    begins = (starts + sizes % CHUNK)[span] + CHUNK * (np.arange(len(span)) - first[span])
+    states = checksum_states(data, begins, np.full(len(span), CHUNK), 0)
+    live = np.arange(len(sizes))
+    for step in range(int(chunks.max(initial=0))):
+        live = live[chunks[live] > step]
+        x = crc[live]
+        crc[live] = far[0][x & 255] ^ far[1][(x >> 8) & 255] ^ far[2][(x >> 16) & 255] ^ far[3][x >> 24] ^ states[first[live] + step]
+    crc = ~crc
+    return ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
+
+
 def framed(payloads: list[bytes]) -> tuple[bytes, np.ndarray]:
     """The payloads as records, and the length of each record."""
     sizes = np.array([len(p) for p in payloads], np.int64)
@@ -77,45 +108,77 @@ def framed(payloads: list[bytes]) -> tuple[bytes, np.ndarray]:
     return b"".join(chain.from_iterable((h.tobytes(), p, t.tobytes()) for h, p, t in zip(head, payloads, tail))), sizes + 16
 
 
+# How a byte-level pre-tokenizer cuts text into pieces.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Latin, Greek, Cyrillic and general punctuation, whose character classes no longer change between Unicode versions.
+SETTLED = regex.compile(r"[\x00-\u052f\u2010-\u2027\u2030-\u205e]*")
+
+
+def byte_characters() -> str:
+    """The characters that stand for bytes 0 to 255: printable ones themselves, the others from 256 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
+class Remembered(dict):
+    """Results of ``make`` by argument, each computed once."""
+
+    def __init__(self, make):
+        self.make = make
+
+    def __missing__(self, key):
+        value = self[key] = self.make(key)
+        return value
+
+
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     Such a tokenizer never joins anything across a space that a word follows, so
-    a text is the sum of its space-led words. Texts with other runs of white
-    space are encoded whole.
+    a text is the sum of its space-led words. The pieces of a new word go straight to the
+    tokenizer's BPE model. Words in other scripts, and texts with other runs of white space or
+    with added tokens, take the whole way through the tokenizer, as do all texts if it isn't of this kind.
     """
 
     MOST_WORDS = 1_000_000
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4")
+        parts = json.loads(tokenizer)
+        cutter = parts["pre_tokenizer"] or {}
+        self.by_word = (parts["model"]["type"] == "BPE" and not parts["normalizer"] and cutter.get("type") == "ByteLevel"
+                        and cutter.get("use_regex", True) and not cutter["add_prefix_space"])
+        self.added = [token["content"] for token in parts["added_tokens"]]
         self.odd_space = re.compile(r" (?:\s|\Z)")
-        self.known: dict[str, bytes] = {}
-        # A byte-level vocabulary writes each byte of a token as one character.
-        self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def words(self, words: list[str]) -> Iterator[bytes]:
-        """Each word with a space before it, encoded many in one run and cut apart by length."""
-        for start in range(0, len(words), 2000):
-            some = [f" {word}" for word in words[start:start + 2000]]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, self.kind)
-            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(w.encode()) for w in some])) + 1
-            raw, size = ids.tobytes(), self.kind.itemsize
-            yield from (raw[a * size:b * size] for a, b in zip([0, *ends.tolist()], ends.tolist()))
+        self.characters = byte_characters()
+        self.words, self.pieces = Remembered(self.word), Remembered(self.piece)
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def piece(self, piece: str) -> bytes:
+        written, _ = charmap_decode(piece.encode(), "strict", self.characters)
+        return array(self.kind.char, [token.id for token in self.model.tokenize(written)]).tobytes()
+
+    def word(self, word: str, space: str = " ") -> bytes:
+        if not word.isascii() and not SETTLED.fullmatch(word):
+            return self.whole(space + word)
+        if word.isalpha():
+            return self.pieces[space + word]
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(space + word)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        plain = [not self.odd_space.search(text) for text in texts]
-        cut = [text.split(" ") if p else [] for text, p in zip(texts, plain)]
-        if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(words[1:] for words in cut)) - self.known.keys())
-        self.known.update(zip(new, self.words(new)))
-        first = iter(self.whole([words[0] if p else text for text, words, p in zip(texts, cut, plain)]))
-        return [b"".join([next(first), *map(self.known.__getitem__, words[1:])]) for words in cut]
+        if len(self.words) + len(self.pieces) > self.MOST_WORDS:
+            self.words.clear()
+            self.pieces.clear()
+        return [self.whole(text) if not self.by_word or self.odd_space.search(text) or any(token in text for token in self.added)
+                else self.joined(text.split(" ")) for text in texts]
+
+    def joined(self, words: list[str]) -> bytes:
+        return b"".join([self.word(words[0], ""), *map(self.words.__getitem__, words[1:])])
 
 
 def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> DataFrame:
