@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.llm.tables import attach, stored
 from tradelens.llm.text import LOWER, blocks
 
 SEPARATOR = 32
@@ -119,9 +120,9 @@ def learn_languages(known: DataFrame, sample_bytes: int, sample_rows: int, windo
 
     The texts are picked by their hash, so the same table always gives the same sample.
     """
-    sizes = known.groupBy("lang").count()
+    sizes = stored(known.groupBy("lang").count(), "sizes")
     every = F.greatest(F.lit(1), F.floor(F.col("count") / sample_rows))
-    few = (known.join(sizes, "lang").filter(F.pmod(F.xxhash64("text"), every) == 0)
+    few = (attach(known, sizes, "lang", "inner").filter(F.pmod(F.xxhash64("text"), every) == 0)
            .select("lang", F.substring("text", 1, 4 * sample_bytes // sample_rows).alias("text"))
            .distinct().orderBy("lang", "text").collect())
     names = sorted({r.lang for r in few})
