@@ -1,6 +1,9 @@
 """Plan shape: pushdown, no single-task trade windows, Python only for e-mail decoding."""
 
+from pyspark.sql import functions as F
+
 from tradelens.operators.canonical import current_trades, latest_deliveries
+from tradelens.operators.equity import trade_equity_curve
 from tradelens.plans import ledger as L
 from tradelens.plans import reports as R
 from tradelens.plans import statements as ST
@@ -16,9 +19,9 @@ def test_account_curves_never_use_one_partition(spark, sample_dirs):
         assert "SinglePartition" not in physical(job(spark, folder)), job.__name__
 
 
-def test_firmwide_curve_is_split_by_time(spark, sample_dirs):
+def test_firmwide_curve_is_split_in_pieces(spark, sample_dirs):
     plan = physical(R.firmwide_drawdown(spark, sample_dirs["sf0.001"]))
-    # The big side is shuffled by minute bucket; only the bucket table is global.
+    # The trades are shuffled by piece; only the table of pieces is global.
     assert "hashpartitioning(_b" in plan
 
 
@@ -50,3 +53,20 @@ def test_reports_follow_a_changed_table(spark, sample_dirs, scratch):
         rows.write.mode(mode).parquet(f"{folder}/broker_trades_raw.parquet")
         so_far = spark.read.parquet(f"{folder}/broker_trades_raw.parquet")
         assert sorted(R.current(spark, folder).collect(), key=str) == sorted(current_trades(so_far).collect(), key=str)
+
+
+def test_ties_and_missing_times_are_split_evenly(spark):
+    # Made-up trades: most close at one moment, or at none.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        for common in ("timestamp_ntz'2024-03-04 08:15:00'", "CAST(NULL AS timestamp_ntz)"):
+            trades = spark.range(4000).selectExpr(
+                "1L AS account_id", "CAST(id AS string) AS trade_id", "CAST(id % 7 - 3 AS decimal(18,2)) AS pnl",
+                f"IF(id % 10 = 0, timestamp_ntz'2024-01-01 00:00:00', {common}) AS closed_at")
+            curve = trade_equity_curve(trades)
+            sizes = [r["count"] for r in curve.groupBy("piece").count().collect()]
+            assert len(sizes) >= 6 and max(sizes) < 1200
+            last = curve.orderBy(F.desc_nulls_first("closed_at"), F.desc("trade_id")).first()
+            assert last.cum_pnl == sum(i % 7 - 3 for i in range(4000))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -13,10 +13,9 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.sequence import (
-    minute_bucket, running_count, tie_bucket, tiered_running_sum, time_bucket,
-)
+from tradelens.operators.sequence import PIECE, in_order, running_count, running_sum
 from tradelens.schemas import MONEY
+from tradelens.sources.tables import stored
 
 
 def close_order(by: Sequence[str], tie: Sequence[str] = ("trade_id",)) -> list[Column]:
@@ -25,20 +24,20 @@ def close_order(by: Sequence[str], tie: Sequence[str] = ("trade_id",)) -> list[C
 
 
 def trade_equity_curve(trades: DataFrame, by: Sequence[str] = ("account_id",),
-                       tie: Sequence[str] = ("trade_id",), bucket_seconds: int = 60) -> DataFrame:
-    """Add cum_pnl, peak and drawdown after every trade.
+                       tie: Sequence[str] = ("trade_id",)) -> DataFrame:
+    """Key columns, closed_at and pnl of every trade, with cum_pnl, peak and drawdown after it.
 
     cum_pnl is the running PnL (null on a trade without PnL, resuming after
     it); peak is the highest cum_pnl so far, starting at the first value
     rather than 0; drawdown = cum_pnl - peak is never positive.
 
-    Three levels: trades sharing an exact close time and trade-id prefix,
-    then the ``bucket_seconds`` periods, then the group, so neither a busy
-    account, a busy minute nor a single busy timestamp lands in one task.
+    The trades are cut into pieces along the full order (column ``piece``), so neither a
+    busy account nor a single busy timestamp lands in one task.
     """
     by = list(by)
-    curve = tiered_running_sum(trades, by, close_order(by, tie), "pnl", tie_bucket("closed_at", tie),
-                               time_bucket("closed_at", bucket_seconds), out="cum_pnl", peak="peak")
+    order = close_order(by, tie)
+    rows = in_order(trades.select(*dict.fromkeys([*by, *tie, "closed_at", "pnl"])), by, order)
+    curve = running_sum(rows, by, order, "pnl", F.col(PIECE), out="cum_pnl", peak="peak")
     return (curve.withColumn("cum_pnl", F.col("cum_pnl").cast(MONEY))
             .withColumn("peak", F.col("peak").cast(MONEY))
             .withColumn("drawdown", (F.col("cum_pnl") - F.col("peak")).cast(MONEY)))
@@ -53,10 +52,9 @@ def drawdown_episodes(curve: DataFrame, by: Sequence[str] = ("account_id",)) ->
     """
     by = list(by)
     order = close_order(by)
-    rows = curve.filter(F.col("cum_pnl").isNotNull()).select(
-        *by, "trade_id", "closed_at", "drawdown")
-    rows = running_count(rows, by, order, F.col("drawdown") == 0, minute_bucket("closed_at"),
-                         out="_seg", fine=tie_bucket("closed_at", ["trade_id"]))
+    rows = stored(curve.filter(F.col("cum_pnl").isNotNull()).select(
+        *by, "trade_id", "closed_at", "drawdown", PIECE), "curve")
+    rows = stored(running_count(rows, by, order, F.col("drawdown") == 0, F.col(PIECE), out="_seg"), "segments")
     sort_key = F.struct(F.col("closed_at").isNull(), F.col("closed_at"), F.col("trade_id"))
     under = rows.filter(F.col("drawdown") < 0)
     episodes = under.groupBy(*by, "_seg").agg(
@@ -86,10 +84,10 @@ def losing_streaks(trades: DataFrame, by: Sequence[str] = ("account_id",)) -> Da
     such trades labels the runs.
     """
     by = list(by)
-    closed = trades.filter(F.col("closed_at").isNotNull()).select(*by, "trade_id", "closed_at", "pnl")
+    order = close_order(by)
+    closed = in_order(trades.filter(F.col("closed_at").isNotNull()).select(*by, "trade_id", "closed_at", "pnl"), by, order)
     not_loss = ~F.coalesce(F.col("pnl") < 0, F.lit(False))
-    labelled = running_count(closed, by, close_order(by), not_loss, minute_bucket("closed_at"),
-                             out="_run", fine=tie_bucket("closed_at", ["trade_id"]))
+    labelled = running_count(closed, by, order, not_loss, F.col(PIECE), out="_run")
     key = F.struct(F.col("closed_at"), F.col("trade_id"))
     runs = labelled.filter(F.col("pnl") < 0).groupBy(*by, "_run").agg(
         F.count("*").alias("_len"),

@@ -2,20 +2,17 @@
 
 A trade-level equity curve orders every trade of an account (or of the whole
 book) in one sequence. A plain window partitioned by account sends a hot
-account, or with no key the entire table, to one task. Here the sequence is
-cut into buckets that follow the order, and the running total is computed
-per level:
-
-1. within each bucket, a window running sum and running maximum;
-2. on the table of bucket totals, the sum of all earlier buckets (the
-   offset) and the highest level reached in earlier buckets;
-
-and the levels are joined back. :func:`running_sum` uses one level of
-buckets (minutes of the close time by default). :func:`tiered_running_sum`
-adds a finer level below it, the exact close time plus a key prefix, so that
-even a single busy timestamp is split across tasks. Results equal the
-single-window answer on every row, with ties broken by the caller's full
-ordering.
+account, or with no key the entire table, to one task. Here the rows are first
+dealt out in order into pieces of even size (:func:`in_order`), and the running
+total is computed per level:
+
+1. within each piece, a window running sum and running maximum;
+2. on the table of piece totals, the sum of all earlier pieces (the
+   offset) and the highest level reached in earlier pieces;
+
+and the levels are joined back. Pieces are cut along the full order, so rows that
+tie on one timestamp, or have none, are split like any others. Results equal the
+single-window answer on every row.
 """
 
 from __future__ import annotations
@@ -25,24 +22,18 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sorts after every real bucket, so rows without a time come last.
-LAST_BUCKET = 2**62
+from tradelens.sources.tables import stored
 
+PIECE = "piece"
 
-def time_bucket(ts: str | Column = "closed_at", seconds: int = 60) -> Column:
-    """Whole ``seconds``-wide periods since 1970 of a timestamp_ntz; null times go last.
 
-    Computed from calendar fields, so it needs no time zone.
-    """
-    t = F.col(ts) if isinstance(ts, str) else ts
-    secs = (F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
-            + F.hour(t) * 3600 + F.minute(t) * 60 + F.floor(F.second(t)))
-    return F.coalesce(F.floor(secs / F.lit(seconds)).cast("bigint"), F.lit(LAST_BUCKET).cast("bigint"))
+def in_order(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Store the rows in order and add ``piece``, a number that never falls along it.
 
-
-def minute_bucket(ts: str | Column = "closed_at") -> Column:
-    """Minutes since 1970 of a timestamp_ntz; null times go to the last bucket."""
-    return time_bucket(ts, 60)
+    The pieces are stored because a second computation could cut them elsewhere.
+    """
+    ranged = df.repartitionByRange(*[F.col(c) for c in by], *order)
+    return stored(ranged.withColumn(PIECE, F.spark_partition_id()), "in-order")
 
 
 def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str,
@@ -85,88 +76,7 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value
 
 
 def running_count(df: DataFrame, by: Sequence[str], order: Sequence[Column], flag: Column,
-                  bucket: Column, out: str, fine: Column | None = None) -> DataFrame:
-    """Add the running number of rows (this one included) where ``flag`` holds.
-
-    With ``fine``, the three-level :func:`tiered_running_sum` is used and
-    ``bucket`` is its coarse level.
-    """
+                  bucket: Column, out: str) -> DataFrame:
+    """Add the running number of rows (this one included) where ``flag`` holds."""
     counted = df.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
-    if fine is not None:
-        return tiered_running_sum(counted, by, order, "_flag", fine, bucket, out=out).drop("_flag")
     return running_sum(counted, by, order, "_flag", bucket, out=out).drop("_flag")
-
-
-def exact_micros(ts: str | Column = "closed_at") -> Column:
-    """Microseconds since 1970 of a timestamp_ntz (no time zone); null times go last."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
-    return F.coalesce(micros.cast("bigint"), F.lit(LAST_BUCKET).cast("bigint"))
-
-
-def tie_bucket(ts: str, tie: Sequence[str], prefix: int = 8) -> Column:
-    """Finest bucket of the order (ts, *tie): the exact time, the leading tie-breakers
-    and a prefix of the last one (a text column).
-
-    A prefix of a text key never decreases along its sort order, so the
-    bucket follows the order; trades tied on one timestamp are still split by
-    their keys.
-    """
-    *lead, last = list(tie)
-    return F.struct(exact_micros(ts).alias("t"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(lead)],
-                    F.substring(F.col(last).cast("string"), 1, prefix).alias("p"))
-
-
-def tiered_running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str,
-                       fine: Column, coarse: Column, out: str = "cum", peak: str | None = None) -> DataFrame:
-    """:func:`running_sum` in three levels: fine buckets, coarse buckets, groups.
-
-    ``fine`` and ``coarse`` must both be non-decreasing along ``order`` and
-    ``coarse`` constant within each fine bucket. The first level holds the
-    rows of one fine bucket, the second the fine-bucket totals of one coarse
-    bucket, the third the coarse-bucket totals of one group, so no level
-    grows with the busiest group, period or timestamp.
-    """
-    by = list(by)
-    v = F.col(value)
-    rows = df.withColumn("_b1", fine).withColumn("_b2", coarse)
-    w1 = Window.partitionBy(*by, "_b1").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_lc", F.sum(v).over(w1))
-    if peak:
-        rows = rows.withColumn("_lp", F.max(F.when(v.isNotNull(), F.col("_lc"))).over(w1))
-
-    fines = rows.groupBy(*by, "_b1").agg(
-        F.coalesce(F.sum(v), F.lit(0)).alias("_t"),
-        F.max(F.when(v.isNotNull(), F.col("_lc"))).alias("_hi"),
-        F.max("_b2").alias("_b2"))
-    w2 = Window.partitionBy(*by, "_b2").orderBy("_b1").rowsBetween(Window.unboundedPreceding, -1)
-    fines = fines.withColumn("_ls", F.coalesce(F.sum("_t").over(w2), F.lit(0)))
-    if peak:
-        fines = fines.withColumn("_x", F.col("_ls") + F.col("_hi")).withColumn("_lmx", F.max("_x").over(w2))
-
-    coarse_aggs = [F.sum("_t").alias("_t2")]
-    if peak:
-        coarse_aggs.append(F.max("_x").alias("_mx2"))
-    coarses = fines.groupBy(*by, "_b2").agg(*coarse_aggs)
-    w3 = Window.partitionBy(*by).orderBy("_b2").rowsBetween(Window.unboundedPreceding, -1)
-    coarses = coarses.withColumn("_o2", F.coalesce(F.sum("_t2").over(w3), F.lit(0)))
-    keep2 = [*by, "_b2", "_o2"]
-    if peak:
-        coarses = coarses.withColumn("_pm2", F.max(F.col("_o2") + F.col("_mx2")).over(w3))
-        keep2.append("_pm2")
-
-    fines = fines.join(coarses.select(*keep2), on=[*by, "_b2"], how="inner")
-    fines = fines.withColumn("_off", F.col("_o2") + F.col("_ls"))
-    keep1 = [*by, "_b1", "_off"]
-    if peak:
-        fines = fines.withColumn("_pp", F.greatest(F.col("_o2") + F.col("_lmx"), F.col("_pm2")))
-        keep1.append("_pp")
-
-    joined = rows.join(fines.select(*keep1), on=[*by, "_b1"], how="inner")
-    result = joined.withColumn(out, F.when(v.isNotNull(), F.col("_off") + F.col("_lc")))
-    drop = ["_b1", "_b2", "_lc", "_off"]
-    if peak:
-        result = result.withColumn(
-            peak, F.when(v.isNotNull(), F.greatest(F.col("_pp"), F.col("_off") + F.col("_lp"))))
-        drop += ["_lp", "_pp"]
-    return result.drop(*drop)

@@ -79,6 +79,13 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to a new folder on shared storage and read it back."""
+    path = f"{storage_root(df.sparkSession)}/tradelens/work/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The newest complete version of the layer at ``path``."""
     context = spark.sparkContext
