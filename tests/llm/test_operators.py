@@ -78,6 +78,18 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_short_texts_are_linked_to_longer_ones_that_contain_them(spark):
+    rows, want = [], []
+    for n in [*range(55, 63), *[63] * 12]:
+        for m in range(64, 85):
+            i = len(rows)
+            found = [f"w{i}x{k}" for k in range(m + 4)]  # m runs of five words
+            rows += [(i, " ".join(found[:n + 4])), (i + 1, " ".join(found))]
+            want += [(i, n, i, True), (i + 1, m, i, False) if 100 * n >= 75 * m else (i + 1, m, i + 1, True)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (102, 101)], "a long, b long")
     found = {r.item: r.root for r in components(links).collect()}

@@ -86,13 +86,17 @@ def sketch_documents(docs: DataFrame, size: int, k: int) -> DataFrame:
 def list_length(k: int, percent: int):
     """How many of a set's rarest retained values need a list.
 
-    A sketch that holds the whole set shares at least ``percent`` of it with a
-    similar set. Of ``k`` values of a larger set, the number shared is binomial.
+    Two similar sets must share more of their sketches than either leaves
+    unlisted. Of ``k`` values of a larger set, the number shared is binomial. A
+    sketch that holds a whole set of n shares at least ``percent`` of n with
+    another whole set. A similar set that is larger than ``k`` has up to
+    100 n / ``percent`` values, and its sketch may lack what exceeds ``k``.
     """
     p = percent / 100
     shared = max(1, math.floor(k * p - MARGIN * math.sqrt(k * p * (1 - p))))
     size = F.size("sketch")
-    return F.when(size < k, size - F.ceil(size * percent / 100) + 1).otherwise(k - shared + 1)
+    with_larger = F.greatest(F.ceil(k - size * (100 - percent) / percent), F.lit(shared))
+    return F.when(size < k, size - F.least(F.ceil(size * percent / 100), with_larger) + 1).otherwise(k - shared + 1)
 
 
 def candidate_blocks(sets: DataFrame, k: int, percent: int) -> DataFrame:
