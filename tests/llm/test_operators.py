@@ -159,6 +159,17 @@ def test_leaks_are_found_in_long_texts_and_nowhere_else(spark, docs, texts, empt
     assert find_leaks(empty, table).count() == 0 and find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_long_items_are_found_wherever_they_start(spark):
+    rng = random.Random(3)
+    items = [(k, sentence(rng, "aa", n)) for k, n in enumerate([25, 64, 65, 130, 500, 2000])]
+    rows = [(100 * k + before, f"{sentence(rng, 'bb', before)} {text} {sentence(rng, 'bb', 300)}") for k, text in items for before in (1, 31, 90)]
+    rows += [(900, sentence(rng, "bb", 3000)), (901, " ".join(items[4][1].split()[:150]))]
+    found = find_leaks(*(spark.createDataFrame(x, "doc_id long, text string").withColumnRenamed("doc_id", name)
+                         for x, name in ((rows, "doc_id"), (items, "item_id")))).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(100 * k + before, k) for k, _ in items for before in (1, 31, 90)]
+    assert all(r.score > 0.999 and r.question_overlap == r.answer_overlap == 1 for r in found)
+
+
 def test_rates_meet_the_targets(docs, empty):
     known = docs.select("text", F.col("lang").alias("domain"))
     found = mix_to_targets(docs, known, {"aa": 0.5, "bb": 0.5})

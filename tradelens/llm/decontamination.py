@@ -6,6 +6,9 @@ index keeps, for each term, the largest impact in each block of items; as in
 block-max WAND, a block is scored only where these bounds can reach the
 threshold, here for many passages at once. What is retrieved counts as a leak
 if the passage also repeats enough of both the item's question and its answer.
+
+Items of similar length share an index, and its passages are twice as long as
+they are, so that one passage at least holds the whole of an item.
 """
 
 from __future__ import annotations
@@ -38,19 +41,22 @@ WORD_BYTES = np.isin(np.arange(256), [*range(48, 58), *range(97, 123), *range(12
 
 
 class ItemIndex:
-    """Inverted index of the items with block maxima."""
+    """Inverted index, with block maxima, of the items that are searched in passages of one length.
+
+    ``items`` are the word hashes of the whole benchmark, ``df`` says how many of them hold a word, and ``used`` are
+    the places of those to index.
+    """
 
-    def __init__(self, texts: list[str], answer_share: float):
-        self.items = [hashed_words(LOWER[np.frombuffer(t.encode(), np.uint8)], np.array([0, len(t.encode())]))[0] for t in texts]
-        df = Counter(x for item in self.items for x in set(item.tolist()))
-        usual = max(10, len(texts) / 10)  # words of more items than that say little
-        mean = np.mean([len(x) for x in self.items]) if self.items else 1
+    def __init__(self, items: list[np.ndarray], df: Counter, used: list[int], answer_share: float, passage_words: int):
+        self.used, self.passage_words = used, passage_words
+        usual = max(10, len(items) / 10)  # words of more items than that say little
+        mean = np.mean([len(x) for x in items])
         rows = []
-        for i, item in enumerate(self.items):
+        for i, item in enumerate(items[k] for k in used):
             tf = Counter(item.tolist())
-            used = {t: n for t, n in tf.items() if df[t] <= usual} or tf
-            impact = {t: math.log(1 + (len(texts) - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(item) / mean))
-                      for t, n in used.items()}
+            telling = {t: n for t, n in tf.items() if df[t] <= usual} or tf
+            impact = {t: math.log(1 + (len(items) - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(item) / mean))
+                      for t, n in telling.items()}
             rows += [(t, i, x / sum(impact.values())) for t, x in impact.items()]
         rows.sort()
         self.terms = np.array(sorted({t for t, _, _ in rows}), np.uint64)
@@ -58,13 +64,13 @@ class ItemIndex:
         self.starts = np.searchsorted(at, np.arange(len(self.terms) + 1))
         self.item = np.array([i for _, i, _ in rows], np.int64)
         self.impact = np.array([x for _, _, x in rows])
-        blocks_, first = np.unique(at * (len(texts) + 1) + self.item // BLOCK_ITEMS, return_index=True)
+        blocks_, first = np.unique(at * (len(used) + 1) + self.item // BLOCK_ITEMS, return_index=True)
         self.block_starts = np.searchsorted(at[first], np.arange(len(self.terms) + 1))
         self.block = self.item[first] // BLOCK_ITEMS
         self.block_most = np.maximum.reduceat(self.impact, first) if len(first) else np.zeros(0)
-        self.n_blocks = -(-len(texts) // BLOCK_ITEMS)
-        cut = [max(1, round(len(x) * (1 - answer_share))) for x in self.items]
-        self.parts = [(grams(x[:c]), grams(x[c:])) for x, c in zip(self.items, cut)]
+        self.n_blocks = -(-len(used) // BLOCK_ITEMS)
+        cut = [max(1, round(len(items[k]) * (1 - answer_share))) for k in used]
+        self.parts = [(grams(items[k][:c]), grams(items[k][c:])) for k, c in zip(used, cut)]
 
     def retrieve(self, passage: np.ndarray, term: np.ndarray, n: int, threshold: float) -> list[tuple[int, int, float]]:
         """(passage, item, score) of all items that score at least ``threshold``.
@@ -84,6 +90,17 @@ class ItemIndex:
         return found
 
 
+def item_indexes(texts: list[str], answer_share: float, passage_words: int) -> list[ItemIndex]:
+    """Indexes of all items; passages are doubled until an item fits into half of one."""
+    items = [hashed_words(LOWER[np.frombuffer(t.encode(), np.uint8)], np.array([0, len(t.encode())]))[0] for t in texts]
+    df = Counter(x for item in items for x in set(item.tolist()))
+    by_length: dict[int, list[int]] = {}
+    for i, item in enumerate(items):
+        halves = max(1, -(-len(item) // (passage_words // 2)))
+        by_length.setdefault(passage_words << (halves - 1).bit_length(), []).append(i)
+    return [ItemIndex(items, df, used, answer_share, n) for n, used in sorted(by_length.items())]
+
+
 def spread(starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All list entries of ``keys``, and which key each one is from."""
     n = starts[keys + 1] - starts[keys]
@@ -100,34 +117,40 @@ def overlap(part: np.ndarray, seen: np.ndarray) -> float:
     return float(np.isin(part, seen).mean()) if len(part) else 1.0
 
 
-def search(texts: pa.Array, index: ItemIndex, passage_words: int, threshold: float, least_overlap: float):
+def search(texts: pa.Array, indexes: list[ItemIndex], threshold: float, least_overlap: float):
     """(row, item, score, question overlap, answer overlap) of the best passage for each leak."""
-    step = passage_words // 2
     for block in blocks(texts):
         hashes, found = hashed_words(LOWER[block.data], block.offsets)
-        if not len(hashes) or not len(index.terms):
-            continue
-        # Passages start every half passage within a document, so neighbours overlap.
         first_word = np.searchsorted(found.row, np.arange(len(block.offsets)))
-        n_steps = -(-np.diff(first_word) // step)
-        first_step = np.concatenate([[0], np.cumsum(n_steps)])
-        half = first_step[found.row] + (np.arange(len(hashes)) - first_word[found.row]) // step
-        term = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
-        known = np.flatnonzero(index.terms[term] == hashes)
-        half, term, row = half[known], term[known], found.row[known]
-        second = half > first_step[row]  # a half belongs to the passage before it too
-        keys = np.unique(np.concatenate([half * len(index.terms) + term, (half[second] - 1) * len(index.terms) + term[second]]))
-        best: dict = {}
-        for passage, item, score in index.retrieve(keys // len(index.terms), keys % len(index.terms), int(first_step[-1]), threshold):
-            row = int(np.searchsorted(first_step, passage, "right")) - 1
-            start = first_word[row] + (passage - first_step[row]) * step
-            around = slice(max(first_word[row], start - step), min(first_word[row + 1], start + passage_words + step))
-            seen = grams(hashes[around])
-            question, answer = (overlap(part, seen) for part in index.parts[item])
-            if min(question, answer) >= least_overlap and (question + answer, score) > best.get((row, item), (0.0, 0.0, 0.0, 0.0))[:2]:
-                best[row, item] = (question + answer, score, question, answer)
-        for (row, item), (_, score, question, answer) in best.items():
-            yield block.first + row, item, score, question, answer
+        for index in indexes:
+            if len(hashes) and len(index.terms):
+                for row, *leak in search_passages(hashes, found.row, first_word, index, threshold, least_overlap):
+                    yield block.first + row, *leak
+
+
+def search_passages(hashes: np.ndarray, rows: np.ndarray, first_word: np.ndarray, index: ItemIndex, threshold: float, least_overlap: float):
+    """The same for the words of one block and the items of one index."""
+    # Passages start every half passage within a document, so neighbours overlap.
+    step = index.passage_words // 2
+    n_steps = -(-np.diff(first_word) // step)
+    first_step = np.concatenate([[0], np.cumsum(n_steps)])
+    half = first_step[rows] + (np.arange(len(hashes)) - first_word[rows]) // step
+    term = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
+    known = np.flatnonzero(index.terms[term] == hashes)
+    half, term, row = half[known], term[known], rows[known]
+    second = half > first_step[row]  # a half belongs to the passage before it too
+    keys = np.unique(np.concatenate([half * len(index.terms) + term, (half[second] - 1) * len(index.terms) + term[second]]))
+    best: dict = {}
+    for passage, item, score in index.retrieve(keys // len(index.terms), keys % len(index.terms), int(first_step[-1]), threshold):
+        row = int(np.searchsorted(first_step, passage, "right")) - 1
+        start = first_word[row] + (passage - first_step[row]) * step
+        around = slice(max(first_word[row], start - step), min(first_word[row + 1], start + 3 * step))
+        seen = grams(hashes[around])
+        question, answer = (overlap(part, seen) for part in index.parts[item])
+        if min(question, answer) >= least_overlap and (question + answer, score) > best.get((row, item), (0.0, 0.0, 0.0, 0.0))[:2]:
+            best[row, item] = (question + answer, score, question, answer)
+    for (row, item), (_, score, question, answer) in best.items():
+        yield row, index.used[item], score, question, answer
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, least_overlap: float = 0.5, passage_words: int = 128,
@@ -139,7 +162,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, least_
     1 for the item's whole text), ``question_overlap`` and ``answer_overlap`` (shares of word triples).
 
     The index holds ``items_at_once`` items; a larger benchmark is searched in several passes over
-    the documents. Null and blank texts match nothing. Repeated items and repeated
+    the documents. ``passage_words`` is the shortest passage; items of more than half as many words are searched
+    in longer ones. Null and blank texts match nothing. Repeated items and repeated
     rows are each reported. Without items or documents there are no rows.
     """
     items = stored(items.select(F.col("item_id").cast("long"), "text").filter(F.length(F.trim("text")) > 0), "items")
@@ -148,12 +172,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, least_
     def one_pass(part: int) -> DataFrame:
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).orderBy("item_id", "text").collect()
         model = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(
-            ([r.item_id for r in rows], ItemIndex([r.text for r in rows], answer_share))))
+            ([r.item_id for r in rows], item_indexes([r.text for r in rows], answer_share, passage_words))))
 
         def leaks(batches):
-            ids, index = cloudpickle.loads(model.value)
+            ids, indexes = cloudpickle.loads(model.value)
             for batch in batches:
-                found = list(search(batch.column(1), index, passage_words, threshold, least_overlap))
+                found = list(search(batch.column(1), indexes, threshold, least_overlap))
                 row, item, *figures = zip(*found) if found else ((),) * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row, pa.int64())), pa.array([ids[i] for i in item], pa.int64()),
