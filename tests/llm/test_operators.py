@@ -8,6 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_good_form, keep_one_copy
 from tradelens.llm.components import components
 from tradelens.llm.decontamination import find_leaks
 from tradelens.llm.languages import identify_languages
@@ -202,3 +203,18 @@ def test_urls(spark):
     assert found[2][2] is None and found[3][:3] == found[4][:3] == ("", "", None)
     assert found[5] == ("shop.com", "/spam/1", None, "block") and found[6][:3] == ("bad.org", "", None)
     assert {r.verdict for r in filter_urls(pages.filter("page_id > 1"), [], labelled.limit(0)).collect()} == {"allow"}
+
+
+def test_stages_judge_texts_without_an_id_of_their_own(spark):
+    rng = random.Random(4)
+    good = [sentence(rng, "aa", 60) for _ in range(4)]
+    rows = [(1, good[0]), (1, "too short"), (None, good[1]), (None, "short too"), (2, good[2]), (None, good[2] + " ka"), (3, good[3]),
+            (3, good[0]), (None, good[1])]
+    docs = spark.createDataFrame([(i, text, "aa", "s") for i, text in rows], "doc_id long, text string, lang string, source string")
+    formed = keep_good_form(spark, docs, "")
+    assert formed.columns == docs.columns
+    assert sorted(map(str, formed.select("doc_id", "text").collect())) == sorted(
+        str(r) for r in docs.select("doc_id", "text").collect() if "short" not in r.text)
+    found = [(r.doc_id, r.text) for r in keep_one_copy(spark, formed, "").collect()]
+    assert sorted(text for _, text in found) == sorted(good)
+    assert {(None, good[1]), (2, good[2]), (3, good[3])} < set(found)
