@@ -6,12 +6,14 @@ teach a model only from documents outside the held-out fold.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.decontamination import find_leaks
+from tradelens.llm.exact_duplicates import exact_duplicate_groups
 from tradelens.llm.languages import identify_languages
 from tradelens.llm.mixing import mix_to_targets
 from tradelens.llm.near_duplicates import near_duplicate_groups
@@ -19,9 +21,12 @@ from tradelens.llm.quality_classifier import classify_quality
 from tradelens.llm.quality_rules import apply_quality_rules
 from tradelens.llm.records import tokenize_to_records
 from tradelens.llm.sharding import assign_shards
-from tradelens.llm.tables import is_held_out
+from tradelens.llm.tables import attach, is_held_out, stored
 from tradelens.llm.toxicity import score_toxicity
 from tradelens.llm.url_filter import Rule, filter_urls, label_by_rules
+from tradelens.llm.vector_codes import encode_vectors, learn_codebooks
+from tradelens.llm.vectors import integer_vectors
+from tradelens.llm.whitening import whiten_vectors
 from tradelens.sources.tables import read_table
 
 SHARDS = 40
@@ -93,3 +98,27 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of identical texts of every document."""
+    return exact_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, the error of its label and a checksum of the codebooks."""
+    vectors = stored(integer_vectors(read_table(spark, folder, "embeddings"), 1024).select("vec_id", "label", "x"), "integer-vectors")
+    codebooks = learn_codebooks(vectors, parts=4, size=256, rounds=4)
+    if codebooks is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = stored(encode_vectors(vectors, codebooks), "codes")
+    totals = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return attach(coded, totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates along the four components of largest variance."""
+    found = whiten_vectors(read_table(spark, folder, "embeddings"), most=4, scale=256)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
