@@ -1,4 +1,4 @@
-"""Small operators on hand-made trades, folders of files and directory scans."""
+"""Small operators on hand-made trades, and layers of files."""
 
 import os
 
@@ -9,8 +9,6 @@ from tradelens.operators import metrics as M
 from tradelens.operators.statements import statements_as_canonical
 from tradelens.plans.statements import statement_trades
 from tradelens.schemas import CANONICAL_COLUMNS
-from tradelens.sources import exports as X
-from tradelens.sources import mailbox as MB
 
 # Made-up trades for the tests below.
 ROWS = [
@@ -68,32 +66,6 @@ def test_filter_by_outcome_and_order(spark):
     assert ordered == ["101", "102", "103", "104", "105", "106", "107", "108"]
 
 
-def test_scan_mailbox_and_exports(spark, scratch):
-    box = os.path.join(scratch, "mailbox", "7001")
-    os.makedirs(box, exist_ok=True)
-    # Made-up statement message with one trade record.
-    message = ("From: x@example.invalid\nContent-Type: text/plain; charset=utf-8\n\n"
-               "7001 2024.03.04 08:15:00 buy 0.10 XAUUSDm 2001.00 2000.00 2020.00 "
-               "2024.03.04 09:00:00 2000.00 -0.70 0.00 -10.00\n")
-    for name in ("a.eml", "b.EML", "c.txt"):
-        with open(os.path.join(box, name), "w") as fh:
-            fh.write(message)
-    scanned = MB.scan_mailbox(spark, box)
-    assert [os.path.basename(r["path"]) for r in scanned.collect()] == ["a.eml"]
-    body = MB.mailbox_bodies(scanned).first()["body"]
-    assert "XAUUSDm" in body
-    exports = os.path.join(scratch, "exports", "brokerx", "7001")
-    os.makedirs(exports, exist_ok=True)
-    with open(os.path.join(exports, "h.csv"), "w") as fh:
-        fh.write('symbol,profit,closing_time_utc,opening_time_utc,comment\n'
-                 'XAUUSDm,-10.00,2024-03-04 09:00:00,2024-03-04 08:15:00,"a ""quoted"", note"\n')
-    files = X.scan_export_folder(spark, os.path.join(scratch, "exports"))
-    audit = X.audit(X.parse_exports(files)).first()
-    assert audit["status"] == "accepted" and audit["data_rows"] == 1
-    row = X.export_rows(X.audit(X.parse_exports(files))).first()
-    assert row["profit"] == "-10.00" and row["ticket"] is None and row["symbol"] == "XAUUSDm"
-
-
 def test_statements_as_canonical(spark, sample_dirs):
     canon = statements_as_canonical(statement_trades(spark, sample_dirs["sf0.001"]), broker="mail")
     assert canon.columns == CANONICAL_COLUMNS

@@ -85,18 +85,23 @@ def publish_layers(spark: SparkSession, folder: str, target: str | None = None)
 def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Store ``df`` below ``path`` and point the external catalog table ``name`` to it.
 
-    The table changes only after the rows are complete.
+    The table changes at once, after the rows are complete, so a reader finds either the old
+    rows or the new ones. Only a change of columns needs a new table.
     """
     spark = df.sparkSession
     version = new_version(path)
     df.write.parquet(version)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
     return spark.catalog.createTable(name, path=version, source="parquet", schema=df.schema)
 
 
 def materialize_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Expose a query over catalog tables as a named view and return it."""
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
+    """Keep a query over catalog tables as a view in the catalog, for later sessions too, and return its rows."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {sql}")
     return spark.table(name)
 
 

@@ -139,16 +139,3 @@ def mailbox_bodies(messages: DataFrame) -> DataFrame:
     decoded = messages.filter(is_statement_file()).select(
         "path", decode_bodies(F.col("content")).alias("_m"))
     return decoded.select("path", "_m.content_type", "_m.body")
-
-
-def scan_mailbox(spark: SparkSession, directory: str) -> DataFrame:
-    """Load the '.eml' files of a mailbox folder as (path, modification_time, length, content).
-
-    The name filter is case-sensitive and the folder is not searched
-    recursively. Spark's file listing skips names starting with '_' or '.';
-    the result has the same shape as a stored mailbox table, so the jobs of
-    :mod:`tradelens.plans.statements` run on it unchanged.
-    """
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.eml").load(directory)
-            .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-                    "length", "content"))

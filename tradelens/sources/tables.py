@@ -79,9 +79,14 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
+def work_path(spark: SparkSession, label: str) -> str:
+    """A new folder on shared storage for intermediate files."""
+    return f"{storage_root(spark)}/tradelens/work/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result to a new folder on shared storage and read it back."""
-    path = f"{storage_root(df.sparkSession)}/tradelens/work/{label}-{uuid.uuid4().hex[:12]}"
+    path = work_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

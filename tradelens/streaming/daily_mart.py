@@ -105,14 +105,16 @@ def maintain_daily_mart(spark: SparkSession, landing: str, root: str, checkpoint
 
     Runs until every landed file is processed (available-now trigger) and
     returns the mart. The stream's checkpoint and the stores' commit logs
-    make a restart resume where it stopped.
+    make a restart resume where it stopped. Batches are named by the id that the checkpoint gives
+    the stream, so a new checkpoint over an existing store reads everything again, and loses nothing.
     """
     store = DailyMartStore(spark, root)
     stream = (spark.readStream.schema(raw_schema()).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
-        store.apply(batch_df, f"stream-{batch_id}")
+        stream_id = spark.read.schema("id string").json(f"{checkpoint}/metadata").first().id
+        store.apply(batch_df, f"{stream_id}-{batch_id}")
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
