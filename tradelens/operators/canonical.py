@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.cleaning import (
-    normalize_side, normalize_symbol, parse_time_strict, to_decimal,
+    EXPORT_TIME, normalize_side, normalize_symbol, parse_time_lenient, parse_time_strict, to_decimal,
 )
 from tradelens.schemas import (
     CANONICAL_COLUMNS, CURRENT_COLUMNS, MONEY, MONEY_FIELDS, PRICE, PRICE_FIELDS,
@@ -22,12 +22,18 @@ from tradelens.schemas import (
 
 
 def canonical_columns(strict: bool = True) -> list:
-    """Expressions that type raw broker fields into the canonical schema."""
+    """Expressions that type raw broker fields into the canonical schema.
+
+    A malformed time fails the job, unless ``strict`` is off: then it is null, and the spellings of export files are read.
+    """
+    def time(name):
+        return parse_time_strict(name, name) if strict else parse_time_lenient(name, EXPORT_TIME)
+
     exprs = [
         F.col("account_id").cast("bigint").alias("account_id"),
         F.col("ticket").alias("trade_id"),
-        parse_time_strict("opening_time_utc", "opening_time_utc").alias("opened_at"),
-        parse_time_strict("closing_time_utc", "closing_time_utc").alias("closed_at"),
+        time("opening_time_utc").alias("opened_at"),
+        time("closing_time_utc").alias("closed_at"),
         normalize_side("type").alias("side"),
         normalize_symbol("symbol").alias("symbol"),
     ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators.sequence import PIECE, in_order, running_count, running_sum
@@ -43,6 +43,33 @@ def trade_equity_curve(trades: DataFrame, by: Sequence[str] = ("account_id",),
             .withColumn("drawdown", (F.col("cum_pnl") - F.col("peak")).cast(MONEY)))
 
 
+def stretches(trades: DataFrame, by: Sequence[str] = ("account_id",), tie: Sequence[str] = ("trade_id",),
+              *totals: Column) -> DataFrame:
+    """Sum up stretches of the close-time order, so that drawdown needs no stored curve.
+
+    Each row describes one stretch by itself: ``total`` PnL, the ``high`` and ``low`` of its running PnL, and ``fall``, the
+    deepest drop below its own high; plus ``totals``. Stretches are even shares of the whole
+    order (column ``piece``), so a busy account or a busy moment is spread over many tasks.
+    """
+    by = list(by)
+    order = close_order(by, tie)
+    dealt = trades.repartitionByRange(*[F.col(c) for c in by], *order).withColumn(PIECE, F.spark_partition_id())
+    so_far = Window.partitionBy(*by, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    run = dealt.withColumn("_run", F.when(F.col("pnl").isNotNull(), F.sum("pnl").over(so_far)))
+    run = run.withColumn("_high", F.max("_run").over(so_far))
+    return run.groupBy(*by, PIECE).agg(
+        F.coalesce(F.sum("pnl"), F.lit(0)).alias("total"), F.max("_run").alias("high"), F.min("_run").alias("low"),
+        F.min(F.col("_run") - F.col("_high")).alias("fall"), *totals)
+
+
+def joined_falls(pieces: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
+    """``pieces`` with ``fall`` measured from the highest level of all stretches up to each one."""
+    earlier = Window.partitionBy(*by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.withColumn("_start", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+    placed = placed.withColumn("_peak", F.max(F.col("_start") + F.col("high")).over(earlier))
+    return placed.withColumn("fall", F.least("fall", F.col("_start") + F.col("low") - F.col("_peak"))).drop("_start", "_peak")
+
+
 def drawdown_episodes(curve: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
     """Each run of consecutive under-water trades, with depth, trough and recovery.
 

@@ -14,32 +14,29 @@ from pyspark.sql import functions as F
 from tradelens.functions.cleaning import (
     exact_mean, is_loss, is_stopout, is_win, money_sum, percent, trimmed_side,
 )
-from tradelens.operators.equity import trade_equity_curve
+from tradelens.operators.equity import joined_falls, stretches
 from tradelens.schemas import MONEY
 
 
-def headline_aggs() -> list:
-    pnl = F.col("pnl")
-    return [
-        F.count("*").alias("trades"),
-        money_sum("pnl").alias("total_pnl"),
-        percent(F.count_if(is_win(pnl)), F.count("*")).alias("win_rate"),
-        exact_mean(F.when(is_win(pnl), pnl)).alias("avg_win"),
-        exact_mean(F.when(is_loss(pnl), pnl)).alias("avg_loss"),
-    ]
-
-
 def performance_summary(trades: DataFrame, by: Sequence[str] = ("account_id",),
                         tie: Sequence[str] = ("trade_id",)) -> DataFrame:
     """Trades, total PnL, win rate, average win and loss, maximum drawdown.
 
     The win rate divides by all trades, zero and missing PnL included. The
-    drawdown is measured after every trade along the close-time order.
+    drawdown is measured after every trade along the close-time order, from summaries of stretches of it.
     """
-    by = list(by)
-    curve = trade_equity_curve(trades, by, tie)
-    return curve.groupBy(*by).agg(
-        *headline_aggs(), F.min("drawdown").cast(MONEY).alias("max_drawdown"))
+    by, pnl = list(by), F.col("pnl")
+    pieces = stretches(trades.select(*dict.fromkeys([*by, *tie, "closed_at", "pnl"])), by, tie,
+                       F.count("*").alias("trades"), F.count_if(is_win(pnl)).alias("wins"), F.count_if(is_loss(pnl)).alias("losses"),
+                       F.sum(F.when(is_win(pnl), pnl)).alias("won"), F.sum(F.when(is_loss(pnl), pnl)).alias("lost"))
+
+    def mean(total, n):
+        return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
+
+    return joined_falls(pieces, by).groupBy(*by).agg(
+        F.sum("trades").alias("trades"), money_sum("total").alias("total_pnl"),
+        percent(F.sum("wins"), F.sum("trades")).alias("win_rate"), mean("won", "wins").alias("avg_win"),
+        mean("lost", "losses").alias("avg_loss"), F.min("fall").cast(MONEY).alias("max_drawdown"))
 
 
 def leaderboard(summary: DataFrame, top: int = 100) -> DataFrame:
