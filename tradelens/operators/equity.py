@@ -24,7 +24,7 @@ def close_order(by: Sequence[str], tie: Sequence[str] = ("trade_id",)) -> list[C
 
 
 def trade_equity_curve(trades: DataFrame, by: Sequence[str] = ("account_id",),
-                       tie: Sequence[str] = ("trade_id",)) -> DataFrame:
+                       tie: Sequence[str] = ("trade_id",), first: str | None = None) -> DataFrame:
     """Key columns, closed_at and pnl of every trade, with cum_pnl, peak and drawdown after it.
 
     cum_pnl is the running PnL (null on a trade without PnL, resuming after
@@ -32,17 +32,34 @@ def trade_equity_curve(trades: DataFrame, by: Sequence[str] = ("account_id",),
     rather than 0; drawdown = cum_pnl - peak is never positive.
 
     The trades are cut into pieces along the full order (column ``piece``), so neither a
-    busy account nor a single busy timestamp lands in one task.
+    busy account nor a single busy timestamp lands in one task. ``first`` names a column that never falls
+    along the order; pieces then follow it across accounts.
     """
-    by = list(by)
+    by, period = list(by), [first] if first else []
     order = close_order(by, tie)
-    rows = in_order(trades.select(*dict.fromkeys([*by, *tie, "closed_at", "pnl"])), by, order)
+    rows = in_order(trades.select(*dict.fromkeys([*period, *by, *tie, "closed_at", "pnl"])), [*period, *by], order)
     curve = running_sum(rows, by, order, "pnl", F.col(PIECE), out="cum_pnl", peak="peak")
+    return with_drawdown(curve)
+
+
+def with_drawdown(curve: DataFrame) -> DataFrame:
     return (curve.withColumn("cum_pnl", F.col("cum_pnl").cast(MONEY))
             .withColumn("peak", F.col("peak").cast(MONEY))
             .withColumn("drawdown", (F.col("cum_pnl") - F.col("peak")).cast(MONEY)))
 
 
+def continued(curve: DataFrame, before: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
+    """``curve`` as it goes on from an earlier one, whose ``total`` PnL and ``high``est level ``before`` holds for each group."""
+    if by:
+        joined = curve.join(before, list(by), "left")
+    else:
+        total, high = before.first()
+        joined = curve.withColumn("total", F.lit(total).cast(MONEY)).withColumn("high", F.lit(high).cast(MONEY))
+    start = F.coalesce("total", F.lit(0))
+    moved = joined.withColumn("peak", F.when(F.col("peak").isNotNull(), F.greatest(F.col("peak") + start, "high")))
+    return with_drawdown(moved.withColumn("cum_pnl", F.col("cum_pnl") + start)).drop("total", "high")
+
+
 def stretches(trades: DataFrame, by: Sequence[str] = ("account_id",), tie: Sequence[str] = ("trade_id",),
               *totals: Column) -> DataFrame:
     """Sum up stretches of the close-time order, so that drawdown needs no stored curve.
@@ -79,8 +96,7 @@ def drawdown_episodes(curve: DataFrame, by: Sequence[str] = ("account_id",)) ->
     """
     by = list(by)
     order = close_order(by)
-    rows = stored(curve.filter(F.col("cum_pnl").isNotNull()).select(
-        *by, "trade_id", "closed_at", "drawdown", PIECE), "curve")
+    rows = curve.filter(F.col("cum_pnl").isNotNull()).select(*by, "trade_id", "closed_at", "drawdown", PIECE)
     rows = stored(running_count(rows, by, order, F.col("drawdown") == 0, F.col(PIECE), out="_seg"), "segments")
     sort_key = F.struct(F.col("closed_at").isNull(), F.col("closed_at"), F.col("trade_id"))
     under = rows.filter(F.col("drawdown") < 0)
@@ -108,11 +124,13 @@ def losing_streaks(trades: DataFrame, by: Sequence[str] = ("account_id",)) -> Da
 
     Trades without a close time are left out. Every trade that is not a
     loss (zero, positive or missing PnL) ends a run, so the running count of
-    such trades labels the runs.
+    such trades labels the runs. Pass a curve to use its pieces; plain trades are cut into pieces first.
     """
     by = list(by)
     order = close_order(by)
-    closed = in_order(trades.filter(F.col("closed_at").isNotNull()).select(*by, "trade_id", "closed_at", "pnl"), by, order)
+    closed = trades.filter(F.col("closed_at").isNotNull())
+    if PIECE not in closed.columns:
+        closed = in_order(closed.select(*by, "trade_id", "closed_at", "pnl"), by, order)
     not_loss = ~F.coalesce(F.col("pnl") < 0, F.lit(False))
     labelled = running_count(closed, by, order, not_loss, F.col(PIECE), out="_run")
     key = F.struct(F.col("closed_at"), F.col("trade_id"))

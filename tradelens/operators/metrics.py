@@ -34,7 +34,7 @@ def performance_summary(trades: DataFrame, by: Sequence[str] = ("account_id",),
         return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
 
     return joined_falls(pieces, by).groupBy(*by).agg(
-        F.sum("trades").alias("trades"), money_sum("total").alias("total_pnl"),
+        F.coalesce(F.sum("trades"), F.lit(0)).alias("trades"), money_sum("total").alias("total_pnl"),
         percent(F.sum("wins"), F.sum("trades")).alias("win_rate"), mean("won", "wins").alias("avg_win"),
         mean("lost", "losses").alias("avg_loss"), F.min("fall").cast(MONEY).alias("max_drawdown"))
 

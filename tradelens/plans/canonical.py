@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.cleaning import money_sum
 from tradelens.operators import canonical as C
+from tradelens.operators import daily as D
 from tradelens.operators.upsert import TradeStore
-from tradelens.plans.reports import current, raw_rows, stopout_mart
+from tradelens.plans.reports import current, raw_rows
 from tradelens.schemas import CANONICAL_COLUMNS, CURRENT_COLUMNS
 from tradelens.sources.tables import layer_path, new_version, write_layer
 
@@ -114,17 +115,22 @@ def account_trades(spark: SparkSession, folder: str, account: int = 1000001) ->
                             f"SELECT * FROM {table} WHERE account_id = {int(account)}")
 
 
-def layer_control_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count, column count and total PnL of each processed layer."""
-    raw = raw_rows(spark, folder)
-    canonical = C.build_canonical(raw)
-    cur = current(spark, folder)
-    mart = stopout_mart(spark, folder)
+def counted(df: DataFrame, name: str, with_pnl: bool = True) -> tuple[DataFrame, Observation]:
+    """``df``, whose rows and PnL Spark counts as they pass through the next write."""
+    seen = Observation(name)
+    totals = [F.count(F.lit(1)).alias("rows"), *([money_sum("pnl").alias("total_pnl")] if with_pnl else [])]
+    return df.observe(seen, *totals), seen
 
-    def totals(name, df, with_pnl=True):
-        pnl = money_sum("pnl") if with_pnl else F.lit(None).cast("decimal(18,2)")
-        return df.agg(F.lit(name).alias("layer"), F.count("*").alias("rows"),
-                      F.lit(len(df.columns)).cast("int").alias("columns"), pnl.alias("total_pnl"))
 
-    return (totals("raw", raw, with_pnl=False).unionByName(totals("canonical", canonical))
-            .unionByName(totals("current", cur)).unionByName(totals("daily_mart", mart)))
+def layer_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, column count and total PnL of each processed layer, counted while the layers are written."""
+    raw, in_raw = counted(raw_rows(spark, folder), "raw", with_pnl=False)
+    canonical, in_canonical = counted(C.build_canonical(raw), "canonical")
+    write_layer(canonical, layer_path(spark, folder, "canonical"))
+    trades, in_current = counted(current(spark, folder), "current")
+    trades = write_layer(trades, layer_path(spark, folder, "current"))
+    mart, in_mart = counted(D.daily_mart(trades, ["account_id"]), "daily_mart")
+    write_layer(mart, layer_path(spark, folder, "daily_mart_with_stopouts"), sort_by=["account_id", "date"])
+    layers = {"raw": (raw, in_raw), "canonical": (canonical, in_canonical), "current": (trades, in_current), "daily_mart": (mart, in_mart)}
+    totals = [(name, seen.get["rows"], len(rows.columns), seen.get.get("total_pnl")) for name, (rows, seen) in layers.items()]
+    return spark.createDataFrame(totals, "layer string, rows long, columns int, total_pnl decimal(18,2)")

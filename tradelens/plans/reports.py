@@ -17,10 +17,12 @@ from tradelens.operators import daily as D
 from tradelens.operators import equity as E
 from tradelens.operators import metrics as M
 from tradelens.operators.canonical import latest_deliveries, type_deliveries
+from tradelens.operators.curves import stored_curve
 from tradelens.schemas import MONEY
 from tradelens.sources.tables import layer_path, read_layer, read_table, table_state, write_layer
 
 ACCOUNT = ["account_id"]
+CURVE_COLUMNS = ["account_id", "trade_id", "closed_at", "cum_pnl", "peak", "drawdown"]
 
 
 def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,23 +90,26 @@ def account_leaderboard(spark: SparkSession, folder: str, top: int = 100) -> Dat
     return M.leaderboard(performance_summary(spark, folder), top)
 
 
+def account_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's trade-level equity curve; only months with changed trades, and later ones, are computed."""
+    return stored_curve(current(spark, folder), layer_path(spark, folder, "curves/accounts"))
+
+
 def trade_drawdown_series(spark: SparkSession, folder: str) -> DataFrame:
-    curve = E.trade_equity_curve(current(spark, folder), ACCOUNT)
-    return curve.select("account_id", "trade_id", "closed_at", "cum_pnl", "peak", "drawdown")
+    return account_curve(spark, folder).select(*CURVE_COLUMNS)
 
 
 def firmwide_drawdown(spark: SparkSession, folder: str) -> DataFrame:
-    curve = E.trade_equity_curve(current(spark, folder), [], tie=["account_id", "trade_id"])
-    return curve.select("account_id", "trade_id", "closed_at", "cum_pnl", "peak", "drawdown")
+    curve = stored_curve(current(spark, folder), layer_path(spark, folder, "curves/all"), [], ["account_id", "trade_id"])
+    return curve.select(*CURVE_COLUMNS)
 
 
 def drawdown_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    curve = E.trade_equity_curve(current(spark, folder), ACCOUNT)
-    return E.drawdown_episodes(curve, ACCOUNT)
+    return E.drawdown_episodes(account_curve(spark, folder), ACCOUNT)
 
 
 def losing_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    return E.losing_streaks(current(spark, folder), ACCOUNT)
+    return E.losing_streaks(account_curve(spark, folder), ACCOUNT)
 
 
 def smoothed_equity_curve(spark: SparkSession, folder: str) -> DataFrame:
