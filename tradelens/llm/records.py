@@ -19,13 +19,11 @@ import uuid
 import zlib
 from array import array
 from codecs import charmap_decode
-from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +31,13 @@ from pyspark.sql import Window
 from tokenizers import Tokenizer
 
 from tradelens.llm.tables import attach, work_folder
+from tradelens.sources.folders import full_address, opened
 
 # Bytes of a record that are checksummed in one go.
 CHUNK = 1024
 INDEX = "doc_id long, part int, file string, offset long, length long"
 
 
-@cache
 def checksum_tables() -> tuple[np.ndarray, np.ndarray]:
     """What CRC-32C does to each byte of its state: followed by 0 to 3 zero bytes, and by ``CHUNK`` ones."""
     table = np.arange(256, dtype=np.uint32)
@@ -54,21 +52,24 @@ def checksum_tables() -> tuple[np.ndarray, np.ndarray]:
     return np.array(tables), far
 
 
+# Plain values, which are sent along with the functions that use them.
+TABLES, FAR = checksum_tables()
+
+
 def checksum_states(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, state: int) -> np.ndarray:
     """CRC-32C states after many byte spans, computed side by side, four bytes a step."""
-    tables, _ = checksum_tables()
     order = np.argsort(-sizes, kind="stable")
     at, left = starts[order].copy(), sizes[order]
     crc = np.full(len(order), state, np.uint32)
     for live in np.searchsorted(-(left // 4), -np.arange(int(left.max(initial=0)) // 4), "left"):
         here = at[:live]
         x = crc[:live].copy()
-        crc[:live] = (tables[3][(x & 255) ^ data[here]] ^ tables[2][((x >> 8) & 255) ^ data[here + 1]]
-                      ^ tables[1][((x >> 16) & 255) ^ data[here + 2]] ^ tables[0][(x >> 24) ^ data[here + 3]])
+        crc[:live] = (TABLES[3][(x & 255) ^ data[here]] ^ TABLES[2][((x >> 8) & 255) ^ data[here + 1]]
+                      ^ TABLES[1][((x >> 16) & 255) ^ data[here + 2]] ^ TABLES[0][(x >> 24) ^ data[here + 3]])
         at[:live] += 4
     for k in range(3):
         some = np.flatnonzero(left % 4 > k)
-        crc[some] = (crc[some] >> 8) ^ tables[0][(crc[some] & 255) ^ data[at[some] + k]]
+        crc[some] = (crc[some] >> 8) ^ TABLES[0][(crc[some] & 255) ^ data[at[some] + k]]
     out = np.empty_like(crc)
     out[order] = crc
     return out
@@ -80,7 +81,6 @@ def masked_checksums(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     All chunks of all spans are summed side by side, so one long span doesn't
     take many steps of its own. The states are then moved past the later chunks and added.
     """
-    _, far = checksum_tables()
     crc = checksum_states(data, starts, sizes % CHUNK, 0xFFFFFFFF)
     chunks = sizes // CHUNK
     first = np.cumsum(chunks) - chunks
@@ -91,7 +91,7 @@ def masked_checksums(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     for step in range(int(chunks.max(initial=0))):
         live = live[chunks[live] > step]
         x = crc[live]
-        crc[live] = far[0][x & 255] ^ far[1][(x >> 8) & 255] ^ far[2][(x >> 16) & 255] ^ far[3][x >> 24] ^ states[first[live] + step]
+        crc[live] = FAR[0][x & 255] ^ FAR[1][(x >> 8) & 255] ^ FAR[2][(x >> 16) & 255] ^ FAR[3][x >> 24] ^ states[first[live] + step]
     crc = ~crc
     return ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
 
@@ -189,6 +189,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
     Null texts are empty. Rows that repeat a doc_id stand side by side, ordered by text. Null
     doc_ids come first. Without rows there are no files and the index is empty.
     """
+    address = full_address(docs.sparkSession, folder)
     # A Python worker keeps a broadcast value, and so its encoder with the words it has seen.
     model = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
@@ -196,7 +197,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
         encoder = model.value.get("encoder") or model.value.setdefault("encoder", Encoder(model.value["tokenizer"]))
         end = np.array([end_id], encoder.kind).tobytes()
         part, out, offset = TaskContext.get().partitionId(), None, 0
-        store, place = fs.FileSystem.from_uri(folder)
+        store, place = opened(address)
         name = f"{part:06d}-{uuid.uuid4().hex}.records"
         for batch in batches:
             payloads = [ids + end for start in range(0, len(batch), 1000)
@@ -230,9 +231,10 @@ def read_records(index: DataFrame, folder: str, id_bytes: int = 2) -> DataFrame:
     bases = per_file.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
     rows = attach(index, bases, "part", "inner").select("doc_id", "part", "file", "offset", "length", "base")
     n_files = max(1, per_file.count())
+    address = full_address(index.sparkSession, folder)
 
     def read(batches):
-        store, place = fs.FileSystem.from_uri(folder)
+        store, place = opened(address)
         name, source, ids_before = None, None, 0
         for batch in batches:
             out = []
@@ -255,6 +257,32 @@ def read_records(index: DataFrame, folder: str, id_bytes: int = 2) -> DataFrame:
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
+def fetch_records(chosen: DataFrame, folder: str, id_bytes: int = 2) -> DataFrame:
+    """The token ids (``doc_id``, ``ids``) of the documents in ``chosen``, any rows of the index in any order.
+
+    Each task jumps to its records by their offsets, so the cost follows the number of
+    chosen documents, not the size of the files. Rows that ``chosen`` repeats are returned as often.
+    """
+    address = full_address(chosen.sparkSession, folder)
+
+    def fetch(batches):
+        store, place = opened(address)
+        name, source = None, None
+        for batch in batches:
+            records = []
+            for file, offset, length in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "length"))):
+                if file != name:
+                    name, source = file, store.open_input_file(f"{place}/{file}")
+                source.seek(offset)
+                records.append(source.read(length + 16))
+            check(records)
+            ids = [np.frombuffer(record[12:-4], f"<u{id_bytes}").astype(np.int64) for record in records]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int64()))], ["doc_id", "ids"])
+
+    spread = chosen.select("doc_id", "file", "offset", "length").repartition(F.col("file"), F.floor(F.col("offset") / (64 << 20)))
+    return spread.sortWithinPartitions("file", "offset").mapInArrow(fetch, "doc_id long, ids array<long>")
+
+
 def check(records: list[bytes]) -> None:
     if framed([record[12:-4] for record in records])[0] != b"".join(records):
         raise ValueError("a record's length or checksum is wrong")
