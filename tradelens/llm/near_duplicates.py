@@ -31,6 +31,8 @@ from tradelens.llm.text import LOWER, blocks, mixed, span_hashes, window_hashes,
 
 # Standard deviations by which an estimate may miss; about one pair in two million misses by more.
 MARGIN = 5.0
+# Sets of a block that one task compares with as many others.
+CHUNK_SETS = 2048
 
 
 def shingle_sets(texts: pa.Array, size: int):
@@ -116,6 +118,42 @@ def candidate_blocks(sets: DataFrame, k: int, percent: int) -> DataFrame:
     return listed.join(heads.drop("n"), "value").select("block", "set_id").distinct()
 
 
+class Meetings:
+    """For one set of a block, the others that could be similar: those that share a value
+    which few sets hold, or so many common values that these alone are enough.
+
+    Sets that repeat the same boilerplate share it with all others. They are summed up by which common values
+    they hold, and don't meet unless that makes them similar.
+    """
+
+    FEW = 32
+
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray, starts: np.ndarray, percent: int):
+        self.sizes, self.percent = sizes, percent
+        self.holders = np.bincount(codes)
+        self.lists = np.cumsum(self.holders) - self.holders
+        self.owners = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(codes, kind="stable")]
+        common = np.split(codes[self.holders[codes] > self.FEW],
+                          np.cumsum(np.add.reduceat(self.holders[codes] > self.FEW, starts[:-1], dtype=np.int64))[:-1])
+        kinds: dict[bytes, int] = {}
+        self.kind = np.array([kinds.setdefault(values.tobytes(), len(kinds)) for values in common])
+        _, first = np.unique(self.kind, return_index=True)
+        self.held = np.concatenate([common[i] for i in first])
+        self.ends = np.cumsum([len(common[i]) for i in first])
+
+    def with_set(self, one: int, own: np.ndarray, marked: np.ndarray, waiting: np.ndarray) -> np.ndarray:
+        """The members of ``waiting`` to compare with set ``one``, whose values ``own`` are ``marked``."""
+        total = np.concatenate([[0], np.cumsum(marked[self.held])])[np.concatenate([[0], self.ends])]
+        shared = np.diff(total)[self.kind[waiting]]
+        enough = 100 * shared >= self.percent * (self.sizes[waiting] + self.sizes[one] - shared)
+        rare = own[self.holders[own] <= self.FEW]
+        lengths = self.holders[rare]
+        places = np.repeat(self.lists[rare] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        met = np.zeros(len(self.sizes), bool)
+        met[self.owners[places]] = True
+        return waiting[enough | met[waiting]]
+
+
 def block_links(sets: list[np.ndarray], k: int, percent: int) -> list[tuple[int, int]]:
     """Links that connect the similar sets of one block, compared on full sets.
 
@@ -129,6 +167,7 @@ def block_links(sets: list[np.ndarray], k: int, percent: int) -> list[tuple[int,
     for i, n in enumerate(np.minimum(sizes, k)):
         sketches[i, :n] = codes[starts[i]:starts[i] + n]  # codes keep the order of the hashes
     last = np.where(sizes <= k, len(values), sketches.max(axis=1))  # up to here a sketch is complete
+    meetings = Meetings(codes, sizes, starts, percent)
     waiting, links = np.arange(len(sets)), []
     marked = np.zeros(len(values) + 1, bool)
     while len(waiting):
@@ -137,7 +176,8 @@ def block_links(sets: list[np.ndarray], k: int, percent: int) -> list[tuple[int,
             one = front.pop()
             own = codes[starts[one]:starts[one + 1]]
             marked[own] = True
-            near = waiting[(100 * np.minimum(sizes[waiting], sizes[one]) >= percent * np.maximum(sizes[waiting], sizes[one]))]
+            near = meetings.with_set(one, own, marked, waiting)
+            near = near[100 * np.minimum(sizes[near], sizes[one]) >= percent * np.maximum(sizes[near], sizes[one])]
             other = sketches[near]
             bound = np.minimum(last[near], last[one])[:, None]
             inside = (other >= 0) & (other <= bound)
@@ -175,9 +215,11 @@ def verified_links(docs: DataFrame, sets: DataFrame, blocks_: DataFrame, size: i
     texts = attach(docs.select(F.col("doc_id").cast("long"), "text"), member.select("doc_id").distinct(), "doc_id", "left_semi")
     full = (texts.select("text").mapInArrow(full_sets, "set_id binary, shingles binary")
             .groupBy("set_id").agg(F.first("shingles").alias("shingles")))
-    sized = blocks_.join(member.select("set_id", "n_shingles"), "set_id")
-    chunks = sized.groupBy("block").agg(F.ceil(F.sum("n_shingles") * 8 / chunk_bytes).cast("int").alias("chunks"))
-    placed = sized.join(chunks, "block").withColumn("part", F.pmod(F.xxhash64("set_id"), "chunks").cast("int"))
+    sized = stored(blocks_.join(member.select("set_id", "n_shingles"), "set_id"), "sized")
+    needed = F.ceil(F.greatest(F.sum("n_shingles") * 8 / chunk_bytes, F.count("*") / CHUNK_SETS)).cast("int")
+    large = stored(sized.groupBy("block").agg(needed.alias("chunks")).filter("chunks > 1"), "large-blocks")
+    placed = attach(sized, large, "block").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("set_id"), "chunks").cast("int"))
     meetings = placed.select("set_id", "block", "part", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
     rows = stored(meetings.select("set_id", "block", F.least("part", "other").alias("low"),
                                   F.greatest("part", "other").alias("high")).join(full, "set_id"), "blocks")
