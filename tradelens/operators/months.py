@@ -48,5 +48,7 @@ class MonthlyTable:
         self.note(batch, folder, [r[0] for r in written.select(self.month).distinct().collect()])
 
     def note(self, batch: str, folder: str = "", months: list[str] = ()) -> None:
-        entry = [(len(self.log()), batch, folder, list(months))]
-        self.spark.createDataFrame(entry, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        entry = self.spark.range(1).select(
+            F.lit(len(self.log())).cast("long").alias("number"), F.lit(batch).alias("batch"), F.lit(folder).alias("folder"),
+            F.array(*map(F.lit, months)).cast("array<string>").alias("months"))
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
