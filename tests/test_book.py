@@ -1,12 +1,15 @@
 """The trade book of all sources, against the sources themselves and on made-up trades."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from tradelens.plans.book import consolidated_trade_book, newest_first
+from tradelens.operators import daily as D
+from tradelens.operators.history import TradeHistory
+from tradelens.plans.book import backfill_trade_history, consolidated_trade_book, newest_first
 from tradelens.plans.reports import current
 from tradelens.schemas import CANONICAL_COLUMNS
 
@@ -50,3 +53,53 @@ def test_the_book_holds_every_trade_once(spark, sample_dirs, dataset):
         else:
             assert (row.source_type, row.source_file, row.broker) == ("statement_email", max(mailed[key])[1], None)
             assert row.close_reason == ("so" if row.stop_loss is not None and row.stop_loss == row.exit_price else "normal")
+
+
+@pytest.fixture
+def history(spark, sample_dirs, scratch):
+    """A store of a sample's current trades, and the trade book."""
+    folder, path = sample_dirs["odd"], f"{scratch}/history-{uuid.uuid4().hex}"
+    return TradeHistory(spark, path, current(spark, folder)), consolidated_trade_book(spark, folder), path
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_a_backfill_adds_what_is_missing_once(spark, history):
+    store, book, path = history
+    missing = book.join(store.trades.read(), ["account_id", "trade_id"], "left_anti").count()
+    before = store.trades.read().count()
+    found = store.add_missing(book, "backfill")
+    assert store.trades.read().count() == book.count() == before + missing
+    everything = D.daily_mart(book, ["account_id"])
+    assert rows(store.mart().select(everything.columns)) == rows(everything)
+    assert found.count() > 0 and TradeHistory(spark, path, book).add_missing(book, "again").count() == 0
+    assert rows(store.mart().select(everything.columns)) == rows(everything)
+
+
+def test_a_stopped_backfill_is_taken_up_again(history, monkeypatch):
+    store, book, _ = history
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store.trades, "replace", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.add_missing(book, "stopped")
+    store.add_missing(book, "resumed")
+    everything = D.daily_mart(book, ["account_id"])
+    assert store.trades.read().count() == book.count() and rows(store.mart().select(everything.columns)) == rows(everything)
+
+
+def test_backfilled_days(spark, sample_dirs):
+    folder = sample_dirs["sf0.01"]
+    book, known = consolidated_trade_book(spark, folder), current(spark, folder).select("account_id", "trade_id")
+    mart = {(r.account_id, r.date): r for r in D.daily_mart(book, ["account_id"]).collect()}
+    added = {}
+    for r in book.join(known, ["account_id", "trade_id"], "left_anti").filter("closed_at IS NOT NULL").collect():
+        added.setdefault((r.account_id, r.closed_at.date()), []).append(r.pnl or 0)
+    found = {(r.account_id, r.date): r for r in backfill_trade_history(spark, folder).collect()}
+    assert set(found) == set(added)
+    for key, r in found.items():
+        day = mart[key]
+        assert (r.added_trades, r.added_pnl) == (len(added[key]), sum(added[key]))
+        assert (r.trade_count, r.pnl, r.cumulative_pnl, r.overtrading, r.stopout_count) == (
+            day.trade_count, day.pnl, day.cumulative_pnl, day.overtrading, day.stopout_count)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators.canonical import canonical_columns
+from tradelens.operators.history import TradeHistory
 from tradelens.operators.statements import statements_as_canonical
 from tradelens.plans.ledger import checked_exports, combined_rows
 from tradelens.plans.reports import current
 from tradelens.plans.statements import statement_trades
 from tradelens.schemas import CANONICAL_COLUMNS
-from tradelens.sources.tables import layer_path, read_table, write_layer
+from tradelens.sources.tables import layer_path, new_version, read_table, write_layer
 
 
 def newest_first(sources: list[DataFrame]) -> DataFrame:
@@ -56,3 +57,15 @@ def all_source_trades(spark: SparkSession, folder: str) -> DataFrame:
 def consolidated_trade_book(spark: SparkSession, folder: str) -> DataFrame:
     """One canonical record per account and ticket across collector rows, exports and statements, written as a layer."""
     return write_layer(all_source_trades(spark, folder), layer_path(spark, folder, "trade_book"))
+
+
+def backfill_trade_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a history with the current trades, and add those that only exports and statements hold.
+
+    Returns each account's days that gained trades, with what they gained and their row of the daily mart afterwards.
+    """
+    history = TradeHistory(spark, new_version(layer_path(spark, folder, "trade_history")), current(spark, folder))
+    added = history.add_missing(consolidated_trade_book(spark, folder), "backfill").withColumnsRenamed({"account_id": "_account", "date": "_date"})
+    same = F.col("account_id").eqNullSafe(F.col("_account")) & (F.col("date") == F.col("_date"))
+    return history.mart().join(added, same).select(
+        "account_id", "date", "added_trades", "added_pnl", "trade_count", "pnl", "cumulative_pnl", "overtrading", "stopout_count")

@@ -313,14 +313,15 @@ def account_currency_normalized_pnl(spark: SparkSession, folder: str) -> DataFra
     """
     published = read_table(spark, folder, "exchange_rates").groupBy("currency", "date").agg(
         F.max_by("rate", "rate_id").alias("_rate"))
-    rates = published.select(F.col("currency").alias("_currency"), "_rate", F.col("date").alias("_from"),
-                             F.lead("date").over(Window.partitionBy("currency").orderBy("date")).alias("_until"))
     accounts = read_table(spark, folder, "trading_accounts").select("account_id", "base_currency")
     days = current(spark, folder).groupBy("account_id", F.to_date("closed_at").alias("_day")).agg(
         F.count("*").alias("_trades"), F.count("pnl").alias("_priced"), F.sum("pnl").alias("_pnl"))
-    holds = ((F.col("base_currency") == F.col("_currency")) & (F.col("_day") >= F.col("_from"))
-             & (F.col("_until").isNull() | (F.col("_day") < F.col("_until"))))
-    joined = days.join(accounts, "account_id", "left").join(rates, holds, "left")
+    # One rate for each currency and day, up to the last close.
+    last = days.agg(F.max("_day")).first()[0]
+    until = F.coalesce(F.date_sub(F.lead("date").over(Window.partitionBy("currency").orderBy("date")), 1), F.greatest("date", F.lit(last).cast("date")))
+    rates = published.select(F.col("currency").alias("base_currency"), "_rate", "date", until.alias("_until")).select(
+        "base_currency", "_rate", F.explode(F.sequence("date", "_until")).alias("_day"))
+    joined = days.join(accounts, "account_id", "left").join(rates, ["base_currency", "_day"], "left")
     return joined.groupBy("account_id", "base_currency").agg(
         F.sum("_trades").alias("trades"), money_sum("_pnl").alias("pnl"),
         F.round(F.sum(F.col("_pnl").cast("decimal(20,2)") * F.col("_rate").cast("decimal(18,8)")), 2).cast(MONEY).alias("pnl_usd"),
