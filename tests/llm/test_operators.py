@@ -18,7 +18,7 @@ from tradelens.llm.quality_classifier import classify_quality
 from tradelens.llm.quality_rules import apply_quality_rules
 from tradelens.llm.records import tokenize_to_records
 from tradelens.llm.sharding import assign_shards
-from tradelens.llm.toxicity import Lexicon, is_quoted, score_toxicity
+from tradelens.llm.toxicity import Lexicon, quotations, score_toxicity
 from tradelens.llm.url_filter import Rule, filter_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, score double"
@@ -135,10 +135,20 @@ def test_toxicity_on_held_out_rows(spark, docs, empty):
 
 
 def test_lexicon_tolerates_one_edit():
-    lexicon = Lexicon(["zorgling"], ["brut"], 6)
-    assert [lexicon.match(w) for w in (b"zorgling", b"brutes", b"zorglng", b"zorgliing", b"zorglinx", b"zorglin", b"zrglnig", b"korgling")] \
-        == [1, 1, 2, 2, 2, 2, 0, 0]
-    assert is_quoted('he said "you ', '" to me') and not is_quoted('he said "no". you ', " there")
+    lexicon = Lexicon(["zorgling", "scum"], ["brut"], 4, frozenset([b"zorgline", b"scam"]))
+    assert [lexicon.match(w) for w in (b"zorgling", b"brutes", b"zorglng", b"zorgliing", b"zorglinx", b"zorglin", b"zrglnig", b"korgling",
+                                       b"orgling", b"scvm", b"scm", b"zorgline", b"scam", b"sc")] == [1, 1, 2, 2, 2, 2, 0, 2, 2, 2, 2, 0, 0, 0]
+
+
+def test_quotations_are_found_over_whole_lines():
+    def quoted(text):
+        raw = text.encode()
+        return [raw[a:b].decode() for a, b in quotations(raw)]
+
+    far = "x" * 1000
+    assert quoted(f'he said "{far} you {far}" to me') == [f"{far} you {far}"]
+    assert quoted('he said "no". you there "yes"') == ["no", "yes"]
+    assert quoted('an open " ends with its line\nyou "a" „b“ «c» “d” ‘it’s') == ["a", "b", "c", "d", "it"]
 
 
 def test_languages_on_held_out_rows(docs, empty):

@@ -27,6 +27,8 @@ from tradelens.llm.tables import stored
 from tradelens.llm.text import LOWER, Words, blocks, span_hashes, window_hashes, words
 
 BLOCK_ITEMS = 8
+# Pairs of a passage and a block of items whose bounds are held at once.
+CELLS = 1 << 20
 K1, B = 1.2, 0.75
 GRAM = 3
 
@@ -47,28 +49,38 @@ class ItemIndex:
     the places of those to index.
     """
 
-    def __init__(self, items: list[np.ndarray], df: Counter, used: list[int], answer_share: float, passage_words: int):
+    def __init__(self, items: list[np.ndarray], df: Counter, used: list[int], answer_share: float, passage_words: int, threshold: float):
         self.used, self.passage_words = used, passage_words
-        usual = max(10, len(items) / 10)  # words of more items than that say little
         mean = np.mean([len(x) for x in items])
         rows = []
         for i, item in enumerate(items[k] for k in used):
             tf = Counter(item.tolist())
-            telling = {t: n for t, n in tf.items() if df[t] <= usual} or tf
             impact = {t: math.log(1 + (len(items) - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(item) / mean))
-                      for t, n in telling.items()}
+                      for t, n in tf.items()}
             rows += [(t, i, x / sum(impact.values())) for t, x in impact.items()]
         rows.sort()
         self.terms = np.array(sorted({t for t, _, _ in rows}), np.uint64)
         at = np.searchsorted(self.terms, np.array([t for t, _, _ in rows], np.uint64))
-        self.starts = np.searchsorted(at, np.arange(len(self.terms) + 1))
         self.item = np.array([i for _, i, _ in rows], np.int64)
         self.impact = np.array([x for _, _, x in rows])
-        blocks_, first = np.unique(at * (len(used) + 1) + self.item // BLOCK_ITEMS, return_index=True)
-        self.block_starts = np.searchsorted(at[first], np.arange(len(self.terms) + 1))
-        self.block = self.item[first] // BLOCK_ITEMS
-        self.block_most = np.maximum.reduceat(self.impact, first) if len(first) else np.zeros(0)
+        self.width = len(used) + BLOCK_ITEMS
+        self.places = at * self.width + self.item
         self.n_blocks = -(-len(used) // BLOCK_ITEMS)
+        # Each item's most frequent words together can't reach the threshold. So a passage must hold one of its
+        # others, and only these are looked up; the frequent ones count with the most they add in a block.
+        order = np.lexsort((self.impact, self.item))
+        below = np.cumsum(self.impact[order])
+        start = np.searchsorted(self.item[order], np.arange(len(used)))
+        below -= np.concatenate([[0], below])[start][self.item[order]]
+        usual = np.zeros(len(at), bool)
+        usual[order] = below < threshold / 2
+        added = np.bincount(self.item[usual], self.impact[usual], self.n_blocks * BLOCK_ITEMS)
+        self.usual_most = added.reshape(-1, BLOCK_ITEMS).max(axis=1)
+        telling = np.flatnonzero(~usual)
+        _, first = np.unique(at[telling] * (len(used) + 1) + self.item[telling] // BLOCK_ITEMS, return_index=True)
+        self.block_starts = np.searchsorted(at[telling][first], np.arange(len(self.terms) + 1))
+        self.block = self.item[telling][first] // BLOCK_ITEMS
+        self.block_most = np.maximum.reduceat(self.impact[telling], first) if len(first) else np.zeros(0)
         cut = [max(1, round(len(items[k]) * (1 - answer_share))) for k in used]
         self.parts = [(grams(items[k][:c]), grams(items[k][c:])) for k, c in zip(used, cut)]
 
@@ -77,20 +89,24 @@ class ItemIndex:
 
         ``passage`` and ``term`` are the distinct terms of ``n`` passages, in order of passage.
         """
-        entry, where = spread(self.block_starts, term)
-        bound = np.bincount(passage[where] * self.n_blocks + self.block[entry], self.block_most[entry], n * self.n_blocks)
-        first = np.searchsorted(passage, np.arange(n + 1))
-        found = []
-        for cell in np.flatnonzero(bound >= threshold - 1e-9).tolist():
-            one, block = divmod(cell, self.n_blocks)
-            entry, _ = spread(self.starts, term[first[one]:first[one + 1]])
-            entry = entry[self.item[entry] // BLOCK_ITEMS == block]
-            score = np.bincount(self.item[entry] - block * BLOCK_ITEMS, self.impact[entry], BLOCK_ITEMS)
-            found += [(one, block * BLOCK_ITEMS + int(k), float(score[k])) for k in np.flatnonzero(score >= threshold - 1e-9)]
+        first, found = np.searchsorted(passage, np.arange(n + 1)), []
+        at_once = max(1, CELLS // self.n_blocks)
+        for low in range(0, n, at_once):
+            high = min(n, low + at_once)
+            own = slice(first[low], first[high])
+            entry, where = spread(self.block_starts[term[own]], self.block_starts[term[own] + 1])
+            cells = (passage[own][where] - low) * self.n_blocks + self.block[entry]
+            bound = np.bincount(cells, self.block_most[entry], (high - low) * self.n_blocks) + np.tile(self.usual_most, high - low)
+            for cell in np.flatnonzero(bound >= threshold - 1e-9).tolist():
+                one, block = low + cell // self.n_blocks, cell % self.n_blocks
+                place = term[first[one]:first[one + 1]] * self.width + block * BLOCK_ITEMS
+                entry, _ = spread(np.searchsorted(self.places, place), np.searchsorted(self.places, place + BLOCK_ITEMS))
+                score = np.bincount(self.item[entry] - block * BLOCK_ITEMS, self.impact[entry], BLOCK_ITEMS)
+                found += [(one, block * BLOCK_ITEMS + int(k), float(score[k])) for k in np.flatnonzero(score >= threshold - 1e-9)]
         return found
 
 
-def item_indexes(texts: list[str], answer_share: float, passage_words: int) -> list[ItemIndex]:
+def item_indexes(texts: list[str], answer_share: float, passage_words: int, threshold: float) -> list[ItemIndex]:
     """Indexes of all items; passages are doubled until an item fits into half of one."""
     items = [hashed_words(LOWER[np.frombuffer(t.encode(), np.uint8)], np.array([0, len(t.encode())]))[0] for t in texts]
     df = Counter(x for item in items for x in set(item.tolist()))
@@ -98,14 +114,14 @@ def item_indexes(texts: list[str], answer_share: float, passage_words: int) -> l
     for i, item in enumerate(items):
         halves = max(1, -(-len(item) // (passage_words // 2)))
         by_length.setdefault(passage_words << (halves - 1).bit_length(), []).append(i)
-    return [ItemIndex(items, df, used, answer_share, n) for n, used in sorted(by_length.items())]
+    return [ItemIndex(items, df, used, answer_share, n, threshold) for n, used in sorted(by_length.items())]
 
 
-def spread(starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All list entries of ``keys``, and which key each one is from."""
-    n = starts[keys + 1] - starts[keys]
-    where = np.repeat(np.arange(len(keys)), n)
-    return np.arange(len(where)) - np.repeat(np.cumsum(n) - n, n) + starts[keys][where], where
+def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the ranges, and which range each one is from."""
+    n = ends - starts
+    where = np.repeat(np.arange(len(starts)), n)
+    return np.arange(len(where)) - np.repeat(np.cumsum(n) - n, n) + starts[where], where
 
 
 def grams(hashes: np.ndarray) -> np.ndarray:
@@ -172,7 +188,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, least_
     def one_pass(part: int) -> DataFrame:
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).orderBy("item_id", "text").collect()
         model = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(
-            ([r.item_id for r in rows], item_indexes([r.text for r in rows], answer_share, passage_words))))
+            ([r.item_id for r in rows], item_indexes([r.text for r in rows], answer_share, passage_words, threshold))))
 
         def leaks(batches):
             ids, indexes = cloudpickle.loads(model.value)

@@ -118,12 +118,15 @@ def own_lines(samples: list[list[str]], sample_bytes: int, window: int) -> list[
 def learn_languages(known: DataFrame, sample_bytes: int, sample_rows: int, window: int) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
     """Automata from about ``sample_rows`` texts and ``sample_bytes`` bytes of each language.
 
-    The texts are picked by their hash, so the same table always gives the same sample.
+    The texts are picked by their hash, and so is the place in each long text that its piece comes from. The same
+    table always gives the same sample.
     """
+    piece = 4 * sample_bytes // sample_rows
     sizes = stored(known.groupBy("lang").count(), "sizes")
     every = F.greatest(F.lit(1), F.floor(F.col("count") / sample_rows))
+    start = 1 + F.pmod(F.xxhash64(F.lit("start"), "text"), F.greatest(F.lit(1), F.length("text") - piece + 1))
     few = (attach(known, sizes, "lang", "inner").filter(F.pmod(F.xxhash64("text"), every) == 0)
-           .select("lang", F.substring("text", 1, 4 * sample_bytes // sample_rows).alias("text"))
+           .select("lang", F.substring("text", start.cast("int"), F.lit(piece)).alias("text"))
            .distinct().orderBy("lang", "text").collect())
     names = sorted({r.lang for r in few})
     samples = [list(dict.fromkeys(line for r in few if r.lang == name for line in r.text.split("\n") if line.strip()))
@@ -141,7 +144,7 @@ def identify_languages(docs: DataFrame, known: DataFrame, sample_bytes: int = 40
 
     ``known`` has ``text`` and ``lang`` of texts to learn from; rows with a null
     are ignored. Each language's automaton rests on a bounded sample:
-    ``sample_rows`` texts and ``sample_bytes`` letters. Returns one row per input
+    ``sample_rows`` texts, a piece of each from anywhere in it, and ``sample_bytes`` letters. Returns one row per input
     row: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1, the lead of the winner over the
     next language). Texts that are null or have no letter, and all texts if
     nothing is known, get ``und`` and 0. Ties go to the first language by name.

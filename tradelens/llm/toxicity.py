@@ -9,6 +9,8 @@ within any window of words, and labelled texts turn strengths into probabilities
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,11 +22,11 @@ from tradelens.llm.tables import stored
 from tradelens.llm.text import blocks, span_hashes, words
 
 LETTERS = np.isin(np.arange(256), list(range(97, 123)) + list(range(128, 256)))
-QUOTES = [("“", "”"), ("«", "»"), ("„", "“"), ("‘", "’")]
+CLOSING = {start.encode(): end.encode() for start, end in ('""', "“”", "«»", "„“", "‘’")}
+MARKS = re.compile(b"|".join([b"\n", *{*CLOSING, *CLOSING.values()}]))
 NONE, EXACT, CLOSE = 0, 1, 2
 WEIGHTS = np.array([0.0, 1.0, 0.3])
 QUOTED = 0.2  # what is left of a hit's weight inside quotation marks
-CONTEXT_BYTES = 200
 
 
 class Lexicon:
@@ -34,7 +36,9 @@ class Lexicon:
     lead to, with the edits spent. States are numbered when first reached.
     """
 
-    def __init__(self, terms: list[str], stems: list[str], fuzzy_letters: int):
+    def __init__(self, terms: list[str], stems: list[str], fuzzy_letters: int, usual: frozenset[bytes] = frozenset()):
+        """``usual`` words are right as they are, and never misspelled terms."""
+        self.usual = usual
         self.children: list[dict[int, int]] = [{}]
         self.ends: list[int] = [0]  # length of the term that ends here
         self.stem: list[bool] = [False]
@@ -61,7 +65,7 @@ class Lexicon:
             to = self.children[node].get(byte)
             if to is not None:
                 found.add((to, edits))
-            if not edits and node:  # the first letter must be right
+            if not edits:
                 found.add((node, 1))
                 for skipped in self.children[node].values():
                     found.add((skipped, 1))
@@ -79,7 +83,7 @@ class Lexicon:
         return self.numbers[key]
 
     def match(self, word: bytes) -> int:
-        state = 0
+        state, usual = 0, word in self.usual
         for byte in word:
             to = self.steps[state].get(byte)
             if to is None:
@@ -90,16 +94,25 @@ class Lexicon:
         ends = [(edits, self.ends[node]) for node, edits in self.states[state] if self.ends[node]]
         if any(not edits for edits, _ in ends):
             return EXACT
+        if usual:
+            return NONE
         # The last letter of a term may also be missing.
         ends += [(1, self.ends[to]) for node, edits in self.states[state] if not edits for to in self.children[node].values()]
         return CLOSE if any(length >= self.fuzzy for _, length in ends) else NONE
 
 
-def is_quoted(left: str, right: str) -> bool:
-    """Whether a quotation opens before and closes after, within the same line."""
-    left, right = left.rpartition("\n")[2], right.partition("\n")[0]
-    return (left.count('"') % 2 == 1 and '"' in right) or any(
-        left.rfind(start) > left.rfind(end) and end in right for start, end in QUOTES)
+def quotations(raw: bytes) -> list[tuple[int, int]]:
+    """Where quoted passages start and end; they begin and close within one line."""
+    found, start, closing = [], 0, b""
+    for mark in MARKS.finditer(raw):
+        if mark[0] == b"\n":
+            closing = b""
+        elif not closing:
+            start, closing = mark.end(), CLOSING.get(mark[0], b"")
+        elif mark[0] == closing:
+            found.append((start, mark.start()))
+            closing = b""
+    return found
 
 
 def strengths(texts: pa.Array, lexicon: Lexicon, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,13 +126,15 @@ def strengths(texts: pa.Array, lexicon: Lexicon, window: int) -> tuple[np.ndarra
         kinds = np.fromiter((lexicon.match(raw[a:b]) for a, b in zip(starts[one].tolist(), ends[one].tolist())), np.int8, len(one))[back]
         at = np.flatnonzero(kinds)
         weight = WEIGHTS[kinds[at]]
-        for k, i in enumerate(at):
-            low, high = block.offsets[row[i]], block.offsets[row[i] + 1]
-            left = raw[max(low, starts[i] - CONTEXT_BYTES):starts[i]].decode("utf-8", "ignore")
-            right = raw[ends[i]:min(high, ends[i] + CONTEXT_BYTES)].decode("utf-8", "ignore")
-            if is_quoted(left, right):
-                weight[k] *= QUOTED
-                quoted[block.first + row[i]] += 1
+        for text in np.unique(row[at]):
+            low, high = block.offsets[text], block.offsets[text + 1]
+            spans = np.array(quotations(raw[low:high]), np.int64).reshape(-1, 2) + low
+            mine = np.flatnonzero(row[at] == text)
+            # The last quotation that starts before a hit holds it if it ends after it.
+            last = np.searchsorted(spans[:, 0], starts[at[mine]], "right") - 1
+            inside = mine[(last >= 0) & (np.append(spans[:, 1], 0)[last] >= ends[at[mine]])]
+            weight[inside] *= QUOTED
+            quoted[block.first + text] += len(inside)
         total = np.concatenate([[0], np.cumsum(weight)])
         # Hits from each one up to the end of its window, within the same text.
         until = np.minimum(np.searchsorted(at, at + window), np.searchsorted(row[at], row[at], "right"))
@@ -128,8 +143,8 @@ def strengths(texts: pa.Array, lexicon: Lexicon, window: int) -> tuple[np.ndarra
     return best, hits, quoted
 
 
-def learn_lexicon(known: DataFrame, least_texts: int, purity: float, most: int, stem_letters: int) -> tuple[list[str], list[str]]:
-    """Terms and stems found in toxic texts (at least ``least_texts``) and hardly in others."""
+def learn_lexicon(known: DataFrame, least_texts: int, purity: float, most: int, stem_letters: int) -> tuple[list[str], list[str], list[str]]:
+    """Terms and stems found in toxic texts (at least ``least_texts``) and hardly in others, and words usual in others."""
     found = (known.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
              .filter(F.length("word") >= 3))
     pure = (F.col("toxic") >= least_texts) & (F.col("toxic") >= purity * F.col("texts"))
@@ -140,18 +155,20 @@ def learn_lexicon(known: DataFrame, least_texts: int, purity: float, most: int,
              .groupBy(F.substring("word", F.lit(1), F.col("n")).alias("stem"))
              .agg(F.count("*").alias("words"), F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
              .filter(pure & (F.col("words") >= 5)).orderBy(F.desc("toxic"), "stem").limit(most))
-    return [r.word for r in terms.collect()], [r.stem for r in stems.collect()]
+    usual = counted.filter("texts > toxic").select("word")
+    return [r.word for r in terms.collect()], [r.stem for r in stems.collect()], [r.word for r in usual.collect()]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, window: int = 50, least_texts: int = 5,
-                   purity: float = 0.9, most_terms: int = 2000, stem_letters: int = 4, fuzzy_letters: int = 6,
+                   purity: float = 0.9, most_terms: int = 2000, stem_letters: int = 4, fuzzy_letters: int = 4,
                    threshold: float = 0.5) -> DataFrame:
     """Score every document's whole text for toxicity.
 
     ``labels`` has ``doc_id`` and ``label`` (1: toxic, 0: not) of documents to learn from; other rows
     are ignored. Lexicon and calibration rest on about ``sample_rows`` labelled texts, picked by
     hash. Returns one row per input row: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from ``threshold``
-    up), ``n_terms`` and ``n_quoted``.
+    up), ``n_terms`` and ``n_quoted``. The lexicon holds ``most_terms`` terms and as many stems, those of most toxic texts
+    first. Terms of ``fuzzy_letters`` letters or more may have one wrong letter, unless that makes a word which other texts use.
 
     Null and empty texts have no hits and get the lowest score. Repeated rows score alike. Without
     labels the lexicon is empty and all scores are equal. No table, no rows.
@@ -160,10 +177,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     every = max(1, labelled.count() // sample_rows)
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     known = stored(rows.join(labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0), "doc_id").select("label", "text").distinct(), "known")
-    terms, stems = learn_lexicon(known, least_texts, purity, most_terms, stem_letters)
+    terms, stems, usual = learn_lexicon(known, least_texts, purity, most_terms, stem_letters)
+    model = docs.sparkSession.sparkContext.broadcast(frozenset(word.encode() for word in usual))
 
     def measure(batches):
-        lexicon = Lexicon(terms, stems, fuzzy_letters)
+        lexicon = Lexicon(terms, stems, fuzzy_letters, model.value)
         for batch in batches:
             best, hits, quoted = strengths(batch.column(1), lexicon, window)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best), pa.array(hits), pa.array(quoted)],
