@@ -20,9 +20,15 @@ def test_account_curves_never_use_one_partition(spark, sample_dirs):
 
 
 def test_firmwide_curve_is_split_in_pieces(spark, sample_dirs):
-    plan = physical(R.firmwide_drawdown(spark, sample_dirs["sf0.001"]))
+    trades = R.current(spark, sample_dirs["sf0.001"])
     # The trades are shuffled by piece; only the table of pieces is global.
-    assert "hashpartitioning(_b" in plan
+    assert "hashpartitioning(_b" in physical(trade_equity_curve(trades, [], ["account_id", "trade_id"]))
+
+
+def test_a_kept_curve_is_only_read(spark, sample_dirs):
+    for job in (R.trade_drawdown_series, R.firmwide_drawdown):
+        plan = physical(job(spark, sample_dirs["sf0.001"]))
+        assert "FileScan" in plan and not any(step in plan for step in ("Exchange", "Sort", "Window"))
 
 
 def test_python_only_decodes_mail(spark, sample_dirs):
