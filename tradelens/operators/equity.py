@@ -71,6 +71,11 @@ def stretches(trades: DataFrame, by: Sequence[str] = ("account_id",), tie: Seque
     by = list(by)
     order = close_order(by, tie)
     dealt = trades.repartitionByRange(*[F.col(c) for c in by], *order).withColumn(PIECE, F.spark_partition_id())
+    return summed_up(dealt, by, order, *totals)
+
+
+def summed_up(dealt: DataFrame, by: Sequence[str], order: Sequence[Column], *totals: Column) -> DataFrame:
+    """One row for each ``piece`` of each group, as :func:`stretches` describes them; ``order`` holds within a piece."""
     so_far = Window.partitionBy(*by, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     run = dealt.withColumn("_run", F.when(F.col("pnl").isNotNull(), F.sum("pnl").over(so_far)))
     run = run.withColumn("_high", F.max("_run").over(so_far))

@@ -1,4 +1,4 @@
-"""What would have happened: pauses after stop-outs, and how far the market moved around each trade."""
+"""What would have happened: pauses after stop-outs, other orders of the same trades, and how far the market moved around each trade."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.cleaning import is_stopout, money_sum, trimmed_side
 from tradelens.operators.equity import joined_falls, stretches
+from tradelens.operators.luck import random_drawdowns
+from tradelens.operators.metrics import performance_summary
 from tradelens.plans.reports import current
 from tradelens.schemas import MONEY, PRICE
 from tradelens.sources.tables import stored
@@ -61,6 +63,25 @@ def stopout_pause_backtest(spark: SparkSession, folder: str, limits: Sequence[in
         money_sum("total").alias("kept_pnl"), money_sum("missed").alias("skipped_pnl"), F.min("fall").cast(MONEY).alias("max_drawdown"))
 
 
+def drawdown_luck(trades: DataFrame, **settings: int) -> DataFrame:
+    """Each account's maximum drawdown beside those of random orders of its trades.
+
+    ``deeper_share`` is the share of orders that fall at least as deep as the real one, ``typical_drawdown`` their
+    median. Trades without PnL are left out. ``settings`` go to :func:`random_drawdowns`.
+    """
+    known = trades.filter("pnl IS NOT NULL").select("account_id", "trade_id", "closed_at", "pnl")
+    actual = performance_summary(known).select("account_id", "trades", "max_drawdown")
+    return random_drawdowns(known, **settings).join(actual, "account_id").groupBy("account_id", "trades", "max_drawdown").agg(
+        F.avg((F.col("depth") <= F.col("max_drawdown")).cast("int")).alias("deeper_share"),
+        F.percentile_approx("depth", 0.5).alias("typical_drawdown")
+    ).select("account_id", "trades", "max_drawdown", "deeper_share", "typical_drawdown")
+
+
+def drawdown_luck_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, how many random orders of its trades fall as deep as the real one; few mean that losses cluster."""
+    return drawdown_luck(current(spark, folder))
+
+
 def seconds(time: str):
     """Whole seconds since 1970 on the clock that ``time`` shows, whatever the session's time zone."""
     days = F.datediff(F.col(time).cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
