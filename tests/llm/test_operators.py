@@ -17,7 +17,7 @@ from tradelens.llm.near_duplicates import near_duplicate_groups
 from tradelens.llm.quality_classifier import classify_quality
 from tradelens.llm.quality_rules import apply_quality_rules
 from tradelens.llm.records import tokenize_to_records
-from tradelens.llm.sharding import assign_shards
+from tradelens.llm.sharding import assign_shards, ring
 from tradelens.llm.toxicity import Lexicon, quotations, score_toxicity
 from tradelens.llm.url_filter import Rule, filter_urls
 
@@ -109,6 +109,17 @@ def test_shards_are_even_gapless_and_stable(spark, docs, empty):
     assert sum(before[i] != after[i] for i in before) < 0.25 * len(before)
 
 
+def test_rows_without_overflow_stay_on_their_own_ring_section(spark):
+    rows = spark.createDataFrame([(i, i, "x", i) for i in range(3000)] + [(None, i, "y", i) for i in range(500)], "doc_id long, _point long, _runs string, _rank long")
+    free = assign_shards(rows, 5, nodes=8, slack=9.0)
+    assert free.columns == ["doc_id", "_point", "_runs", "_rank", "shard", "slot"] and free.drop("shard", "slot").exceptAll(rows).isEmpty()
+    ends = sorted((r.point, r.shard) for r in ring(spark, 5, 8, 1 << 16).filter("shard IS NOT NULL").collect())
+    places = rows.filter("doc_id IS NOT NULL").select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16)).alias("at")).collect()
+    want = {r.doc_id: next((shard for point, shard in ends if point >= r.at), ends[0][1]) for r in places}
+    assert {r.doc_id: r.shard for r in free.collect() if r.doc_id is not None} == want
+    assert free.filter("doc_id IS NULL").select("shard").distinct().count() > 1
+
+
 def test_quality_rules_reject_junk_and_keep_the_rest(docs, empty):
     found = {r.doc_id: r for r in apply_quality_rules(docs, least_rows=50).collect()}
     junk = [i for i in range(240) if i % 10 == 4]

@@ -74,12 +74,16 @@ def assign_shards(docs: DataFrame, shards: int = 40, nodes: int = 64, slack: flo
 
     ``docs`` needs ``doc_id``; its other columns stay, but for any named
     ``shard`` or ``slot``, which are replaced. Rows take their place on the ring from a hash of the
-    doc_id, so texts play no part; a null doc_id has its own place. Repeated rows
+    doc_id, so texts play no part; only rows without a doc_id are spread by their other columns. Repeated rows
     have the same place and take slots side by side. An empty table gives no rows.
 
     ``points`` bounds the rows that are ranked together to about one in so many.
     """
-    rows = docs.drop("shard", "slot").withColumn("_point", F.pmod(F.xxhash64("doc_id"), F.lit(points)))
+    given = [F.col(f"`{name}`") for name in docs.drop("shard", "slot").columns]
+    others = [F.col(f"`{f.name}`") for f in docs.drop("doc_id", "shard", "slot").schema if "map<" not in f.dataType.simpleString()]
+    place = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(F.lit("none"), *others))
+    # The given columns travel in one, so none of their names can clash.
+    rows = docs.select(F.pmod(place, F.lit(points)).alias("_point"), F.struct(*given).alias("row"))
     counts = rows.groupBy(F.col("_point").alias("point")).agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("section").orderBy("point").rowsBetween(Window.unboundedPreceding, -1)
     located = stored(ring(docs.sparkSession, shards, nodes, points).join(counts, "point", "left").fillna(0, ["n"])
@@ -89,8 +93,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, nodes: int = 64, slack: flo
         F.array_sort(F.collect_list(F.struct("first", "shard", "slot"))).alias("_runs"))
     # One row per point of the ring, whatever the size of the table.
     places = located.filter("n > 0").join(runs, "section").select(F.col("point").alias("_point"), F.col("before").alias("_before"), "_runs")
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_point").orderBy("doc_id")))
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_point").orderBy("row.doc_id")))
     placed = (ranked.join(F.broadcast(places), "_point").withColumn("_rank", F.col("_before") + F.col("_rank") - 1)
               .withColumn("_run", F.element_at(F.filter("_runs", lambda run: run["first"] <= F.col("_rank")), -1)))
-    return placed.select(*rows.drop("_point").columns, F.col("_run.shard").alias("shard"),
+    return placed.select("row.*", F.col("_run.shard").alias("shard"),
                          (F.col("_run.slot") + F.col("_rank") - F.col("_run.first")).alias("slot"))
