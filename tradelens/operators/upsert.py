@@ -67,10 +67,15 @@ class TradeStore:
         """Names of the batches already merged."""
         return self.table.batches()
 
-    def merge(self, batch_raw: DataFrame, batch: str) -> None:
+    def replaced_months(self, incoming: DataFrame) -> list:
+        """For stored trades that ``incoming`` delivers again: their ``home`` months and the months they ``closed`` in."""
+        known = self.stored().join(incoming.select("account_id", "ticket"), ["account_id", "ticket"], "left_semi")
+        return known.select(F.col(MONTH).alias("home"), F.date_format("t_closed_at", "yyyy-MM").alias("closed")).distinct().collect()
+
+    def merge(self, batch_raw: DataFrame, batch: str, homes: list[str] | None = None) -> None:
         """Merge one batch of raw rows, unless the commit log says it is done.
 
-        A key keeps the month partition it was first stored in, even if a
+        ``homes`` are the home months of the keys it updates, if already looked up. A key keeps the month partition it was first stored in, even if a
         restatement changes its close time, so partitions only ever have
         rows replaced and never need deleting.
         """
@@ -80,9 +85,10 @@ class TradeStore:
             self.table.note(batch)
             return
         incoming = latest_deliveries(batch_raw).withColumn("_home", F.lit(None).cast("string"))
-        home_months = self.stored().join(incoming.select("account_id", "ticket"), ["account_id", "ticket"], "left_semi").select(MONTH)
-        months = [r[MONTH] for r in home_months.union(incoming.select(close_month().alias(MONTH))).distinct().collect()]
-        union = self.stored(months).select(*RAW_COLUMNS, F.col(MONTH).alias("_home")).unionByName(incoming)
+        if homes is None:
+            homes = [r.home for r in self.replaced_months(incoming)]
+        months = {*homes, *(r[0] for r in incoming.select(close_month()).distinct().collect())}
+        union = self.stored(sorted(months)).select(*RAW_COLUMNS, F.col(MONTH).alias("_home")).unionByName(incoming)
         # One sort per key: rank the deliveries and carry the stored home month.
         w = Window.partitionBy("account_id", "ticket").orderBy(*delivery_order())
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.operators import daily as D
-from tradelens.operators.canonical import current_trades, latest_deliveries
+from tradelens.operators.canonical import latest_deliveries, type_deliveries
 from tradelens.operators.months import MonthlyTable
 from tradelens.operators.upsert import TradeStore
 from tradelens.schemas import RAW_COLUMNS
@@ -62,21 +62,21 @@ class DailyMartStore:
         self.days = MonthlyTable(spark, f"{self.root}/days", DAYS, MART_MONTH)
         self.touched = MonthlyTable(spark, f"{self.root}/touched", T.StructType([T.StructField("m", T.StringType())]), "m")
 
-    def _months_of(self, batch_raw: DataFrame, batch: str) -> list[str]:
-        for entry in self.touched.log():
-            if entry.batch == batch:
-                return entry.months
-        new = current_trades(batch_raw).select(F.date_format("closed_at", "yyyy-MM").alias("m"))
-        keys = latest_deliveries(batch_raw).select("account_id", "ticket")
-        old = (self.trades.stored().join(keys, on=["account_id", "ticket"], how="left_semi")
-               .select(F.date_format("t_closed_at", "yyyy-MM").alias("m")))
-        months = [r.m for r in new.union(old).filter(F.col("m").isNotNull()).distinct().collect()]
-        self.touched.note(batch, months=months)
-        return months
-
     def apply(self, batch_raw: DataFrame, batch: str) -> None:
-        months = self._months_of(batch_raw, batch)
-        self.trades.merge(batch_raw, batch)
+        """Merge one batch and bring the days of the months it touches up to date."""
+        incoming = latest_deliveries(batch_raw).persist()
+        try:
+            months = next((entry.months for entry in self.touched.log() if entry.batch == batch), None)
+            homes = None
+            if months is None:
+                replaced = self.trades.replaced_months(incoming)
+                homes = [r.home for r in replaced]
+                new = type_deliveries(incoming).select(F.date_format("closed_at", "yyyy-MM")).distinct().collect()
+                months = sorted({*(r.closed for r in replaced), *(r[0] for r in new)} - {None})
+                self.touched.note(batch, months=months)
+            self.trades.merge(incoming, batch, homes)
+        finally:
+            incoming.unpersist()
         if not months:
             return
         trades = self.trades.current()
