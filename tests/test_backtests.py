@@ -71,3 +71,16 @@ def test_pauses_reach_over_nights(spark, monkeypatch):
                                          "stop_loss int, exit_price int")
     monkeypatch.setattr(B, "current", lambda spark, folder: trades)
     assert sorted(map(tuple, B.stopout_pause_backtest(spark, "").collect())) == sorted(expected(trades.collect()))
+
+
+def test_long_and_crowded_spans_of_quotes(spark):
+    """Every count and extreme equals a plain search, for spans of a second up to a year; prices need all their digits."""
+    rng, price = random.Random(5), "decimal(20,8)"
+    quotes = [(s, rng.randrange(0, 30_000_000, 7), Decimal(rng.randrange(10**19, 10**19 + 999)) / 10**8) for s in "AB" for _ in range(400)]
+    spans = [(i, rng.choice("ABC"), start, start + rng.choice([0, 5, 9_000, 2_000_000, 29_000_000])) for i, (_, start, _) in enumerate(quotes)]
+    found = B.price_ranges(spark.createDataFrame(spans, "id long, symbol string, start long, end long"),
+                           spark.createDataFrame(quotes, f"symbol string, at long, price {price}"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "Generate explode(sequence" in plan  # quotes are never multiplied
+    within = {i: [p for s, at, p in quotes if s == symbol and start <= at <= end] for i, symbol, start, end in spans}
+    assert {r.id: (r.n, r.low, r.high) for r in found.collect()} == {i: (len(p), min(p), max(p)) for i, p in within.items() if p}

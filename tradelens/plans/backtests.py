@@ -6,11 +6,13 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.functions.cleaning import is_stopout, money_sum, trimmed_side
 from tradelens.operators.equity import joined_falls, stretches
 from tradelens.operators.luck import random_drawdowns
 from tradelens.operators.metrics import performance_summary
+from tradelens.operators.ranges import BLOCK_BITS, ranges_within
 from tradelens.plans.reports import current
 from tradelens.schemas import MONEY, PRICE
 from tradelens.sources.tables import stored
@@ -91,25 +93,17 @@ def seconds(time: str):
 def price_ranges(spans: DataFrame, quotes: DataFrame) -> DataFrame:
     """Number, lowest and highest of a symbol's quotes within each span, both ends included.
 
-    ``spans`` has ``symbol``, ``start`` and ``end``, ``quotes`` has ``symbol``, ``at`` and ``price``, all in whole seconds. Quotes are
-    summed up over intervals of 1, 2, 4, 8, ... seconds, and any span is made up of
-    at most two intervals of each length. So a trade held for months meets some
-    fifty rows, not all quotes of its time, and no symbol is gathered in one task.
+    ``spans`` has ``symbol``, ``start`` and ``end``, ``quotes`` has ``symbol``, ``at`` and ``price``, all in whole seconds. A symbol's
+    time is cut into blocks of twelve days. A span is looked up in each block it touches, mostly one, so no symbol is
+    gathered in one task, and a block has at most one summed-up quote a second, however many trades there are.
     """
-    longest = spans.agg(F.max(F.col("end") - F.col("start"))).first()[0] or 0
-    levels = range((longest + 1).bit_length())
-    sums = [F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")]
+    block = lambda time: F.shiftright(time, BLOCK_BITS)
     moments = quotes.groupBy("symbol", "at").agg(F.count("*").alias("n"), F.min("price").alias("low"), F.max("price").alias("high"))
-    spread = moments.select("symbol", "n", "low", "high", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("level"), F.shiftright("at", k).alias("place")) for k in levels])).alias("interval"))
-    intervals = spread.groupBy("symbol", "interval").agg(*sums)
-    needed = []
-    for k in levels:
-        first, last = F.shiftright(F.col("start") + ((1 << k) - 1), k), F.shiftright(F.col("end") + 1, k)
-        for odd, place in ((first, first), (last, last - 1)):
-            needed.append(F.when((first < last) & (odd % 2 != 0), F.struct(F.lit(k).alias("level"), place.alias("place"))))
-    parts = spans.withColumn("interval", F.explode(F.array_compact(F.array(*needed))))
-    return parts.join(intervals, ["symbol", "interval"]).groupBy(*spans.columns).agg(*sums)
+    parts = spans.filter("start <= end").withColumn("block", F.explode(F.sequence(block("start"), block("end"))))
+    price = moments.schema["low"].dataType
+    schema = T.StructType([*spans.schema.fields, T.StructField("n", T.LongType()), T.StructField("low", price), T.StructField("high", price)])
+    found = moments.withColumn("block", block("at")).groupBy("symbol", "block").cogroup(parts.groupBy("symbol", "block")).applyInArrow(ranges_within, schema)
+    return found.groupBy(*spans.columns).agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def trade_excursions(spark: SparkSession, folder: str) -> DataFrame:
