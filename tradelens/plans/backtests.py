@@ -73,10 +73,10 @@ def drawdown_luck(trades: DataFrame, **settings: int) -> DataFrame:
     """
     known = trades.filter("pnl IS NOT NULL").select("account_id", "trade_id", "closed_at", "pnl")
     actual = performance_summary(known).select("account_id", "trades", "max_drawdown")
-    return random_drawdowns(known, **settings).join(actual, "account_id").groupBy("account_id", "trades", "max_drawdown").agg(
-        F.avg((F.col("depth") <= F.col("max_drawdown")).cast("int")).alias("deeper_share"),
-        F.percentile_approx("depth", 0.5).alias("typical_drawdown")
-    ).select("account_id", "trades", "max_drawdown", "deeper_share", "typical_drawdown")
+    as_deep = F.size(F.filter("depths", lambda depth: depth <= F.col("max_drawdown")))
+    return random_drawdowns(known, **settings).join(actual, "account_id").select(
+        "account_id", "trades", "max_drawdown", (as_deep / F.size("depths")).alias("deeper_share"),
+        F.element_at("depths", F.ceil(F.size("depths") / 2).cast("int")).alias("typical_drawdown"))
 
 
 def drawdown_luck_test(spark: SparkSession, folder: str) -> DataFrame:
