@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.cleaning import BROKER_TIME, parse_time_lenient
-from tradelens.operators.canonical import canonical_columns, delivery_order, latest_deliveries
+from tradelens.operators.canonical import canonical_columns, delivery_order
 from tradelens.operators.months import MonthlyTable
 from tradelens.schemas import CURRENT_COLUMNS, RAW_COLUMNS
 
@@ -84,7 +84,8 @@ class TradeStore:
         if batch_raw.filter(F.col("ticket").isNotNull()).isEmpty():
             self.table.note(batch)
             return
-        incoming = latest_deliveries(batch_raw).withColumn("_home", F.lit(None).cast("string"))
+        # Ranked once, together with the stored rows.
+        incoming = batch_raw.filter(F.col("ticket").isNotNull()).select(*RAW_COLUMNS, F.lit(None).cast("string").alias("_home"))
         if homes is None:
             homes = [r.home for r in self.replaced_months(incoming)]
         months = {*homes, *(r[0] for r in incoming.select(close_month()).distinct().collect())}
