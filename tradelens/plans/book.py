@@ -35,7 +35,8 @@ def newest_first(sources: list[DataFrame]) -> DataFrame:
             "account_id", "trade_id", F.lit(1 << rank).alias("_source"),
             F.struct(F.lit(-rank).alias("rank"), "modified", F.col("source_file").alias("file"), *values).alias("_row"))
         rows = ranked if rows is None else rows.unionByName(ranked)
-    best = rows.groupBy("account_id", "trade_id").agg(F.max("_row").alias("_row"), F.bit_or("_source").alias("_sources"))
+    # Dealt out first: few trades repeat within a task, so sorting them there too would only cost spills.
+    best = rows.repartition("account_id", "trade_id").groupBy("account_id", "trade_id").agg(F.max("_row").alias("_row"), F.bit_or("_source").alias("_sources"))
     return best.select("account_id", "trade_id", *[f"_row.{c}" for c in values], F.bit_count("_sources").cast("bigint").alias("inputs"))
 
 
