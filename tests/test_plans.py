@@ -1,12 +1,16 @@
 """Plan shape: pushdown, no single-task trade windows, Python only for e-mail decoding."""
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tradelens.operators.canonical import current_trades, latest_deliveries
+from tradelens.operators.canonical import build_canonical, current_trades, latest_deliveries
 from tradelens.operators.equity import trade_equity_curve
 from tradelens.plans import ledger as L
+from tradelens.plans.book import newest_first
 from tradelens.plans import reports as R
 from tradelens.plans import statements as ST
+from tradelens.sources.mailbox import decode_bodies
 
 
 def physical(df) -> str:
@@ -76,3 +80,28 @@ def test_ties_and_missing_times_are_split_evenly(spark):
             assert last.cum_pnl == sum(i % 7 - 3 for i in range(4000))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_trades_are_dealt_out_before_they_are_sorted(spark, sample_dirs):
+    raw = R.raw_rows(spark, sample_dirs["sf0.001"])
+    dated = build_canonical(raw).withColumn("modified", F.lit(None).cast("timestamp_ntz"))
+    for df in (latest_deliveries(raw), newest_first([dated])):
+        plan = physical(df)
+        assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
+
+
+def test_times_are_parsed_once_and_malformed_ones_still_fail(spark, sample_dirs, scratch):
+    assert "closed_at:timestamp_ntz" in physical(R.account_activity_span(spark, sample_dirs["sf0.001"]))
+    raw = R.raw_rows(spark, sample_dirs["sf0.001"]).limit(5)
+    # A time made up for the test.
+    raw.withColumn("closing_time_utc", F.lit("soon")).write.parquet(f"{scratch}/malformed/broker_trades_raw.parquet")
+    assert R.stopout_frequency(spark, f"{scratch}/malformed").count() > 0
+    with pytest.raises(Exception, match="malformed closing_time_utc"):
+        R.account_activity_span(spark, f"{scratch}/malformed").collect()
+
+
+def test_mail_is_decoded_a_few_messages_at_a_time():
+    # Messages made up for the test.
+    bodies = list(decode_bodies.func(iter([pa.array([b"Subject: x\n\nhello", None] * 100)])))
+    assert sum(map(len, bodies)) == 200 and max(map(len, bodies)) < 100
+    assert bodies[0][:2].to_pylist() == [{"content_type": "text/plain", "body": "hello"}, {"content_type": None, "body": None}]
