@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.cleaning import BROKER_TIME, parse_time_lenient
-from tradelens.operators.canonical import canonical_columns, delivery_order
+from tradelens.operators.canonical import canonical_columns, dealt_by_trade, delivery_order
 from tradelens.operators.months import MonthlyTable
 from tradelens.schemas import CURRENT_COLUMNS, RAW_COLUMNS
 
@@ -88,8 +88,9 @@ class TradeStore:
         incoming = batch_raw.filter(F.col("ticket").isNotNull()).select(*RAW_COLUMNS, F.lit(None).cast("string").alias("_home"))
         if homes is None:
             homes = [r.home for r in self.replaced_months(incoming)]
-        months = {*homes, *(r[0] for r in incoming.select(close_month()).distinct().collect())}
-        union = self.stored(sorted(months)).select(*RAW_COLUMNS, F.col(MONTH).alias("_home")).unionByName(incoming)
+        arrived = dict(incoming.groupBy(close_month()).count().collect())
+        kept = self.stored(sorted({*homes, *arrived})).select(*RAW_COLUMNS, F.col(MONTH).alias("_home"))
+        union = dealt_by_trade(kept.unionByName(incoming), kept.count() + sum(arrived.values()))
         # One sort per key: rank the deliveries and carry the stored home month.
         w = Window.partitionBy("account_id", "ticket").orderBy(*delivery_order())
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
