@@ -118,7 +118,8 @@ def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     faults = {"no_ticket": F.col("ticket").isNull(), "bad_time": bad("opening_time_utc") | bad("closing_time_utc"),
               "no_close_time": F.col("closing_time_utc").isNull() | (F.col("closing_time_utc") == ""),
               "no_pnl": to_decimal("profit", MONEY).isNull()}
-    checked = raw_rows(spark, folder).withColumn("reasons", F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()])))
-    write_layer(current_trades(checked.filter(F.size("reasons") == 0).drop("reasons")), layer_path(spark, folder, "usable_trades"))
+    raw = raw_rows(spark, folder)
+    checked = raw.withColumn("reasons", F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()])))
+    write_layer(current_trades(checked.filter(F.size("reasons") == 0).drop("reasons"), raw.count()), layer_path(spark, folder, "usable_trades"))
     aside = checked.select("account_id", "ticket", "source_file", "ingested_at", F.explode("reasons").alias("reason"))
     return write_layer(aside, layer_path(spark, folder, "quarantined_deliveries"))
