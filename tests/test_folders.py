@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.test_roundtrip import GOOD, SECOND
 from tradelens.plans import ledger
 from tradelens.sources.exports import audit, export_rows, parse_exports
-from tradelens.sources.folders import export_lines, folder_files, load_exports, peek_exports, with_visible_names
+from tradelens.sources.folders import export_lines, folder_files, load_exports, peek_exports, read_bodies, with_visible_names
+from tradelens.sources.mailbox import message_body
 
 HEAD = "ticket,opening_time_utc,closing_time_utc,type,lots,symbol,profit,comment"
 TRADE = "7100,2024-03-06 08:00:00,2024-03-06 09:00:00,buy,0.10,{},{},{}"
@@ -88,3 +89,11 @@ def test_a_large_export_is_read_by_many_tasks(spark, scratch, name):
         assert len(parts) >= 10 and sum(r["count"] for r in parts) == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_mail_in_folders_is_decoded_where_it_is_read(spark, scratch):
+    bodies = read_bodies(folder_files(spark, f"{saved(MAIL, scratch)}/mailbox"))
+    assert rows(bodies) == sorted(
+        (path.removeprefix("mailbox/"), *message_body(f"Content-Type: text/plain\n\n{text}".encode())) for path, text in MAIL.items())
+    plan = ledger.typed_statements(bodies)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
