@@ -78,6 +78,13 @@ def test_a_backfill_adds_what_is_missing_once(spark, history):
     assert rows(store.mart().select(everything.columns)) == rows(everything)
 
 
+def test_a_backfill_leaves_stored_files_as_they_are(history):
+    store, book, _ = history
+    before = set(store.trades.read().inputFiles())
+    store.add_missing(book, "backfill")
+    assert before < set(store.trades.read().inputFiles())
+
+
 def test_a_stopped_backfill_is_taken_up_again(history, monkeypatch):
     store, book, _ = history
     with monkeypatch.context() as stopped:

@@ -1,8 +1,8 @@
 """A store of trades with its daily mart, which later finds can be added to.
 
-Both are kept in months (see :mod:`tradelens.operators.months`), and an addition rewrites
-only the months it touches. Running totals are applied when the mart is read, so those
-of later days follow by themselves. The mart's months are replaced before the trades':
+Both are kept in months (see :mod:`tradelens.operators.months`). An addition rewrites only
+the mart's months that it touches, and no stored trade. Running totals are applied when the mart is read, so those
+of later days follow by themselves. The mart's months are replaced before the trades are added:
 a job stopped in between finds the same trades missing again and repeats both steps.
 """
 
@@ -51,9 +51,14 @@ class TradeHistory:
         known = self.trades.read().select(F.col("account_id").alias("_account"), F.col("trade_id").alias("_trade"))
         same = F.col("account_id").eqNullSafe(F.col("_account")) & (F.col("trade_id") == F.col("_trade"))
         month = F.coalesce(F.date_format("closed_at", "yyyy-MM"), F.lit(UNDATED)).alias("month")
-        new = stored(trades.select(*CANONICAL_COLUMNS, month).join(known, same, "left_anti"), "missing-trades")
+        # Keys alone are compared with the stored ones; whole rows are read only for those that are missing.
+        keys = trades.select("account_id", "trade_id").join(known, same, "left_anti")
+        missing = stored(keys.toDF("_account", "_trade"), "missing-keys")
+        found = F.col("account_id").eqNullSafe(F.col("_account")) & F.col("trade_id").eqNullSafe(F.col("_trade"))
+        new = stored(trades.select(*CANONICAL_COLUMNS, month).join(missing, found, "left_semi"), "missing-trades")
         months = [row.month for row in new.select("month").distinct().collect()]
         if months:
-            self.replace(self.trades.read(months).unionByName(new), batch)
+            self.days.replace(self.day_rows(self.trades.read(months).unionByName(new)), batch)
+            self.trades.add(new, batch)
         return new.filter(F.col("month") != UNDATED).groupBy("account_id", D.trading_date().alias("date")).agg(
             F.count("*").alias("added_trades"), money_sum("pnl").alias("added_pnl"))
